@@ -78,4 +78,4 @@ def days_between(later: str | Column, earlier: str | Column) -> Column:
 
 def micros_between(later: Column, earlier: Column) -> Column:
     """Microseconds from ``earlier`` to ``later`` (negative if reversed)."""
-    return F.timestampdiff("MICROSECOND", earlier, later).cast("double")
+    return F.timestamp_diff("MICROSECOND", earlier, later).cast("double")
