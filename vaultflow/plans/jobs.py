@@ -9,11 +9,12 @@ report over those tables.  All of them are lazy plans over the landing files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultflow.operators import analytics
 from vaultflow.operators.staging import stage
 from vaultflow.plans.replay import LandingVault
-from vaultflow.sources.landing import read_landing
+from vaultflow.sources.landing import read_landing, ts_lit
 
 REFERENCE_LOAD_TS = "2016-10-01 03:00:00"
 
@@ -239,3 +240,153 @@ def order_shipping_distance(spark: SparkSession, landing_dir: str) -> DataFrame:
 def approx_distinct_persons_by_state(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate distinct persons per customer state."""
     return analytics.approx_distinct_persons_by_state(_latest_customers(_vault(spark, landing_dir)))
+
+
+# Data quality
+def null_value_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """NULLs per column of every landing table."""
+    from vaultflow.operators import quality
+
+    return quality.null_value_profile(_vault(spark, landing_dir).all_landing())
+
+
+def duplicate_keys_per_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Business keys repeated within one extract."""
+    from vaultflow.operators import quality
+
+    return quality.duplicate_keys_per_batch(_vault(spark, landing_dir).all_landing())
+
+
+def status_value_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw order statuses outside the known set."""
+    from vaultflow.operators import quality
+
+    return quality.status_value_audit(read_landing(spark, landing_dir, "shop_orders"))
+
+
+def whitespace_key_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Key values with stray white space."""
+    from vaultflow.operators import quality
+
+    return quality.whitespace_key_audit(_vault(spark, landing_dir).all_landing())
+
+
+def referential_integrity_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orphans and early arrivals for every relation between feeds."""
+    from vaultflow.operators import quality
+
+    return quality.referential_integrity_report(_vault(spark, landing_dir).all_landing())
+
+
+def quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All 158 column rules over staged feeds and every stored table."""
+    from vaultflow.operators import quality
+
+    v = _vault(spark, landing_dir)
+    tables = {name: v.staged(t) for name, t in quality.STAGED_RULE_TABLES.items()}
+    tables.update({t: v.table(t) for t in quality.QUALITY_RULES if t not in tables})
+    return quality.quality_report(tables)
+
+
+# Stored runs.  ``root`` is where the vault is written; by default a fresh
+# folder under the session's shared checkpoint folder.
+def _root(spark: SparkSession, root: str | None, name: str) -> str:
+    from vaultflow.session import scratch_location
+
+    return root or scratch_location(spark, name)
+
+
+def vault_full_refresh(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild every stored table from empty, run the quality report, report rows per table.
+
+    All pending extracts load as one commit; a stopped run resumes at the
+    first uncommitted extract.  The quality report is written beside the
+    vault under ``reports/quality``.
+    """
+    from vaultflow.operators import quality
+    from vaultflow.plans import pipeline
+
+    store = pipeline.open_store(spark, _root(spark, root, "vault"))
+    pipeline.full_refresh(store, landing_dir)
+    tables = {name: stage(read_landing(spark, landing_dir, t), t) for name, t in quality.STAGED_RULE_TABLES.items()}
+    tables.update({t: store.read(t) for t in quality.QUALITY_RULES if t not in tables})
+    quality.quality_report(tables).coalesce(1).write.mode("overwrite").parquet(
+        f"{store.root}/reports/quality"
+    )
+    return pipeline.row_counts(store)
+
+
+def vault_high_water_marks(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """High-water mark of every stored table after loading every extract."""
+    from vaultflow.plans import pipeline
+
+    store = pipeline.open_store(spark, _root(spark, root, "vault"))
+    pipeline.full_refresh(store, landing_dir)
+    return pipeline.high_water_marks({t: store.read(t) for t in pipeline.STORED_TABLES})
+
+
+def vault_incremental_run(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Load the newest landing extract into an existing vault; report rows appended per batch.
+
+    With an empty ``root`` the existing vault is first built from every older
+    extract (one commit); the newest extract is then loaded incrementally.
+    Pending extracts of an existing vault load one commit each.
+    """
+    from vaultflow.plans import pipeline
+
+    store = pipeline.open_store(spark, _root(spark, root, "vault-incremental"))
+    pending = pipeline.pending_batches(store, landing_dir)
+    if len(pending) > 1 and not store.committed_batches():
+        pipeline.load_landing(store, landing_dir, batches_per_commit=None, until=pending[-2])
+    pipeline.load_landing(store, landing_dir, batches_per_commit=1)
+    landing = {t: read_landing(spark, landing_dir, t) for t in pipeline.FEEDS}
+    return pipeline.rows_appended_per_batch(store, pipeline.extract_batches(landing))
+
+
+def vault_replay_no_change(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """After a complete load, reload every landing row once more and count what changed."""
+    from datetime import datetime
+
+    from vaultflow.plans import pipeline
+
+    store = pipeline.open_store(spark, _root(spark, root, "vault-replay"))
+    pipeline.full_refresh(store, landing_dir)
+    store.refresh()
+    versions = store.current_versions()
+    replay_ts = datetime(2019, 2, 1)
+    before = {t: store.read(t) for t in pipeline.STORED_TABLES}
+    # Raw tables are append-only: their state before the replay is every row older than it.
+    before.update({t: before[t].where(F.col("load_date") < ts_lit(replay_ts)) for t in pipeline.RAW_TABLES})
+    before.update({t: store.read_version(t, v) for t, v in versions.items()})
+    pipeline.replay_all(store, landing_dir, replay_ts)
+    store.refresh()
+    after = {t: store.read(t) for t in pipeline.STORED_TABLES}
+    return pipeline.changed_rows(before, after)
+
+
+def incremental_equivalence_check(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Build the vault extract by extract and in one go, in separate folders, and compare."""
+    from vaultflow.plans import pipeline
+
+    base = _root(spark, root, "vault-equivalence")
+    inc = pipeline.open_store(spark, f"{base}/incremental")
+    full = pipeline.open_store(spark, f"{base}/full")
+    pipeline.load_landing(inc, landing_dir, batches_per_commit=1)
+    pipeline.full_refresh(full, landing_dir)
+    tables = pipeline.STORED_TABLES
+    diff = pipeline.compare_tables({t: inc.read(t) for t in tables}, {t: full.read(t) for t in tables})
+    return diff.select(
+        "table_name",
+        F.col("only_left").alias("only_incremental"),
+        F.col("only_right").alias("only_full"),
+    )
+
+
+def order_mart_as_of(spark: SparkSession, landing_dir: str, as_of: str = "2018-01-01 03:00:00") -> DataFrame:
+    """The order mart as it stood after the extract of ``as_of`` (vault rows loaded by then)."""
+    from datetime import datetime
+
+    v = LandingVault(
+        spark, landing_dir, reference_load_ts=REFERENCE_LOAD_TS, until=datetime.fromisoformat(as_of)
+    )
+    return v.table("pl_order_analytics").drop("pl_load_date")
