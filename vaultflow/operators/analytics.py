@@ -677,3 +677,132 @@ def approx_distinct_persons_by_state(latest_customers: DataFrame, rsd: float = 0
         F.count(F.lit(1)).alias("customers"),
         F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("persons_estimate"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Market baskets
+
+
+def product_pairs_bought_together(
+    link_order_item: DataFrame, min_orders: int = 2, max_basket: int = 100
+) -> DataFrame:
+    """Pairs of different products sharing at least ``min_orders`` baskets.
+
+    A basket is an order's set of distinct products.  A product in fewer than
+    ``min_orders`` baskets cannot be in a qualifying pair, so it is dropped
+    first.  Pairs are then counted from baskets of at most ``max_basket``
+    products by a self-join on the order (at most ``max_basket`` partners per
+    row).  Larger baskets never expand into all their pairs: they only add to
+    pairs already found (two membership joins), plus pairs of products that
+    recur in two or more large baskets.  Counts are exact.
+    """
+    baskets = link_order_item.select("order_hk", "product_hk").distinct()
+    per_product = baskets.groupBy("product_hk").agg(F.count(F.lit(1)).alias("n"))
+    frequent = per_product.where(F.col("n") >= min_orders).select("product_hk")
+    members = baskets.join(frequent, "product_hk", "left_semi")
+    sizes = members.groupBy("order_hk").agg(F.count(F.lit(1)).alias("size"))
+    small = members.join(sizes.where(F.col("size") <= max_basket), "order_hk", "left_semi")
+    large = members.join(sizes.where(F.col("size") > max_basket), "order_hk", "left_semi")
+
+    def pairs_within(m: DataFrame) -> DataFrame:
+        a = m.select("order_hk", F.col("product_hk").alias("product_a"))
+        b = m.select("order_hk", F.col("product_hk").alias("product_b"))
+        return a.join(b, "order_hk").where(F.col("product_a") < F.col("product_b"))
+
+    from_small = pairs_within(small).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    # Large baskets holding both products of a pair already found.
+    la = large.select("order_hk", F.col("product_hk").alias("product_a"))
+    lb = large.select("order_hk", F.col("product_hk").alias("product_b"))
+    extra = (
+        from_small.select("product_a", "product_b")
+        .join(la, "product_a")
+        .join(lb, ["order_hk", "product_b"], "left_semi")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    # Pairs seen only in large baskets need two of them; only products that
+    # recur across large baskets can form such a pair.
+    recurring = large.groupBy("product_hk").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= min_orders
+    )
+    only_large = (
+        pairs_within(large.join(recurring, "product_hk", "left_semi"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .join(from_small, ["product_a", "product_b"], "left_anti")
+    )
+    counts = (
+        from_small.unionByName(extra)
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("orders").alias("orders"))
+        .unionByName(only_large)
+        .where(F.col("orders") >= min_orders)
+    )
+    na = per_product.select(F.col("product_hk").alias("product_a"), F.col("n").alias("orders_a"))
+    nb = per_product.select(F.col("product_hk").alias("product_b"), F.col("n").alias("orders_b"))
+    return counts.join(na, "product_a").join(nb, "product_b").select(
+        "product_a",
+        "product_b",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("orders_a").cast("bigint").alias("orders_a"),
+        F.col("orders_b").cast("bigint").alias("orders_b"),
+        (F.col("orders") / F.col("orders_a")).cast("double").alias("confidence_a_to_b"),
+    )
+
+
+# ---------------------------------------------------------------------------
+# Heavy hitters
+
+
+def _misra_gries(column: str, k: int):
+    """Per-partition Misra-Gries summary with at most ``k`` counters.
+
+    Each Arrow batch is counted exactly (vectorized), merged into the
+    counters, and the counters are cut back to ``k`` by subtracting the
+    (k+1)-th largest count.  Every estimate undercounts by at most
+    (partition rows) / (k + 1).  The last row (key NULL) carries the
+    partition's row count.
+    """
+    import pandas as pd
+
+    def summarize(batches):
+        counters: dict[str, int] = {}
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            for key, c in pdf[column].value_counts(dropna=True).items():
+                counters[key] = counters.get(key, 0) + int(c)
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {key: c - cut for key, c in counters.items() if c > cut}
+        keys = list(counters) + [None]
+        counts = list(counters.values()) + [rows]
+        yield pd.DataFrame({column: pd.Series(keys, dtype=object), "n": pd.Series(counts, dtype="int64")})
+
+    return summarize
+
+
+def approx_seller_heavy_hitters(
+    link_order_item: DataFrame, share: float = 0.01, counters: int = 2000
+) -> DataFrame:
+    """Sellers holding at least ``share`` of all items, in one pass and bounded memory.
+
+    Each task keeps at most ``counters`` Misra-Gries counters; the partition
+    summaries are summed by key.  Estimates undercount by at most N/(counters+1)
+    in total, so reporting estimates >= (share - 1/(counters+1)) * N includes
+    every seller at or above ``share`` and none far below it.
+    """
+    summary = (
+        link_order_item.select("seller_hk")
+        .mapInPandas(_misra_gries("seller_hk", counters), "seller_hk string, n long")
+        .groupBy("seller_hk")
+        .agg(F.sum("n").alias("n"))
+        .checkpoint(eager=True)
+    )
+    total = summary.where(F.col("seller_hk").isNull()).agg(F.sum("n")).first()[0] or 0
+    threshold = (share - 1.0 / (counters + 1)) * total
+    return summary.where(F.col("seller_hk").isNotNull() & (F.col("n") >= F.lit(threshold))).select(
+        "seller_hk", F.col("n").cast("bigint").alias("estimated_items")
+    )

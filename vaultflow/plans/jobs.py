@@ -390,3 +390,51 @@ def order_mart_as_of(spark: SparkSession, landing_dir: str, as_of: str = "2018-0
         spark, landing_dir, reference_load_ts=REFERENCE_LOAD_TS, until=datetime.fromisoformat(as_of)
     )
     return v.table("pl_order_analytics").drop("pl_load_date")
+
+
+def product_pairs_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Products bought together in at least two orders."""
+    return analytics.product_pairs_bought_together(_vault(spark, landing_dir).table("link_order_item"))
+
+
+def approx_seller_heavy_hitters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sellers with at least 1% of all order items."""
+    from vaultflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return analytics.approx_seller_heavy_hitters(_vault(spark, landing_dir).table("link_order_item"))
+
+
+def landing_ingest_quarantine(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Set aside landing rows lacking a required key part; count them by table and reason.
+
+    Quarantined rows (with table name, reason and all source columns) and
+    passed rows are written under ``root``: ``quarantine/<table>`` and
+    ``passed/<table>``.
+    """
+    from vaultflow.operators import quality
+
+    out = _root(spark, root, "ingest")
+    landing = _vault(spark, landing_dir).all_landing()
+    for table, df in landing.items():
+        passed, bad = quality.split_quarantine(df, table)
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
+        passed.write.mode("overwrite").parquet(f"{out}/passed/{table}")
+    return quality.quarantine_counts(landing)
+
+
+def late_delivery_classifier(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Late-delivery probability for orders purchased from 2018-04-01, trained on earlier ones.
+
+    The fitted model is saved under ``root`` for reuse.
+    """
+    from vaultflow.operators import ml
+
+    v = _vault(spark, landing_dir)
+    feats = ml.order_features(
+        v.table("pl_order_analytics"),
+        v.table("link_order_customer"),
+        _latest_customers(v),
+        v.table("link_order_item"),
+    )
+    return ml.late_delivery_scores(feats, model_path=f"{_root(spark, root, 'late-model')}/model")
