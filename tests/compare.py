@@ -14,7 +14,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        # Sums and averages of doubles depend on evaluation order in their last bits.
+        return float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     if isinstance(v, int) and not isinstance(v, bool):
