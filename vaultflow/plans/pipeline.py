@@ -154,12 +154,18 @@ class VaultRun:
             # Rows loaded after the target's mark (the last batch it absorbed).
             return df.where(F.col("load_date") > ts_lit(mark))
 
-        def upsert(name: str, keys: DataFrame, build: Callable[[DataFrame], DataFrame]) -> None:
+        def upsert(
+            name: str, keys: DataFrame, build: Callable[[DataFrame | None], DataFrame]
+        ) -> None:
             key = DERIVED_KEYS[name]
-            keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
-            fresh = build(keys).where(F.col(key).isNotNull())
-            old = self.store.read(name)
-            snapshot = old.join(keys, key, "left_anti").unionByName(fresh)
+            if name not in self.store.current_versions():
+                # Never committed: every key is new, so build the table in full
+                # instead of restricting the inputs to an all-keys set.
+                snapshot = build(None).where(F.col(key).isNotNull())
+            else:
+                keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+                fresh = build(keys).where(F.col(key).isNotNull())
+                snapshot = self.store.read(name).join(keys, key, "left_anti").unionByName(fresh)
             version = f"v{seq:06d}"
             self.store.write_snapshot(name, snapshot, version)
             versions[name] = version
