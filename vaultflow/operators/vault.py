@@ -167,6 +167,10 @@ def satellite_versions(staged: DataFrame, spec: SatSpec, per_load: bool = False)
         *AUDIT,
     )
     group = [spec.hk, "hashdiff"] + (["load_date"] if per_load else [])
+    # Partition on the hash key alone: it satisfies this grouping and the
+    # per-key "current version" window that usually follows, so the two share
+    # one shuffle.  A key's rows are its versions, a bounded number.
+    rows = rows.repartition(spec.hk)
     if per_load:
         first = rows.groupBy(*group).agg(F.min(F.struct("record_source", *stored)).alias("_first"))
         return first.select(
