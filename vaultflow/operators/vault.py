@@ -145,6 +145,11 @@ def load_link(staged: DataFrame, spec: LinkSpec, existing: DataFrame | None = No
     return out
 
 
+def hash_key_expr(spec: SatSpec) -> Column:
+    """The satellite's hash-key expression over staged columns."""
+    return _hash_key_expr(spec)
+
+
 def _hash_key_expr(spec: SatSpec) -> Column:
     if len(spec.key_parts) == 1:
         c, kind = spec.key_parts[0]

@@ -438,3 +438,20 @@ def late_delivery_classifier(spark: SparkSession, landing_dir: str, root: str |
         v.table("link_order_item"),
     )
     return ml.late_delivery_scores(feats, model_path=f"{_root(spark, root, 'late-model')}/model")
+
+
+def review_score_predictor(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Predicted review score of orders reviewed from 2018-04-01, trained on earlier reviews.
+
+    Features are what is known when the review is written: delivery outcome
+    and speed, basket, freight and the seller's earlier scores.
+    """
+    from vaultflow.operators import ml
+
+    v = _vault(spark, landing_dir)
+    feats = ml.review_features(
+        v.table("pl_order_analytics"),
+        v.table("link_order_item"),
+        analytics.current_reviews(v.table("sat_order_review")),
+    )
+    return ml.review_score_predictions(feats, model_path=f"{_root(spark, root, 'review-model')}/model")

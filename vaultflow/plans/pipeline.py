@@ -43,6 +43,7 @@ from vaultflow.plans.model import (
     build_derived,
     load_raw_table,
 )
+from vaultflow.operators.vault import hash_key_expr
 from vaultflow.sources.landing import extract_batches, read_landing, ts_lit
 from vaultflow.sources.schemas import FEEDS, LANDING_SCHEMAS
 from vaultflow.sources.store import TableStore
@@ -461,3 +462,41 @@ def replay_all(
         t: stage(read_landing(spark, landing_dir, t), t, load_ts, record_source) for t in FEEDS
     }
     return VaultRun(store, record_source).load(staged, load_ts, load_ts)
+
+
+def load_correction(
+    store: TableStore,
+    corrected: dict[str, DataFrame],
+    extract_ts: datetime,
+    load_ts: datetime,
+    record_source: str = "CORRECTION",
+) -> DataFrame:
+    """Load a corrected copy of the extract ``extract_ts`` and carry it through the vault.
+
+    The vault is insert-only, so a correction arrives as a new batch stamped
+    ``load_ts``: its differing payloads become the current satellite
+    versions and every touched business-vault and mart key is rebuilt.  A
+    key that a later extract already changed keeps that later version: its
+    corrected rows are dropped, because the newer extract supersedes the old
+    one.  Returns (table_name, rows_added, rows_changed) per stored table.
+    """
+    spark = store.spark
+    sat_of = {"shop_orders": "sat_order", "order_items": "sat_order_item", "order_payments": "sat_order_payment"}
+    staged = {}
+    for table, df in corrected.items():
+        rows = stage(df, table, load_ts, record_source)
+        sat = sat_of.get(table)
+        if sat is not None:
+            spec = RAW_SPECS[sat]
+            hk = spec.hk
+            newer = store.read(sat).where(F.col("load_date") > ts_lit(extract_ts)).select(hk).distinct()
+            rows = rows.withColumn(hk, hash_key_expr(spec)).join(newer, hk, "left_anti").drop(hk)
+        staged[table] = rows
+    versions = store.current_versions()
+    before = {t: store.read(t) for t in STORED_TABLES}
+    before.update({t: store.read_version(t, v) for t, v in versions.items()})
+    mark = max(store.raw_mark(t) or FLOOR for t in RAW_TABLES)
+    before.update({t: before[t].where(F.col("load_date") <= ts_lit(mark)) for t in RAW_TABLES})
+    VaultRun(store, record_source).load(staged, load_ts, load_ts)
+    store.refresh()
+    return changed_rows(before, {t: store.read(t) for t in STORED_TABLES})
