@@ -368,3 +368,46 @@ def quarantine_counts(landing: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return _union(parts).where("quarantined_rows > 0")
+
+
+# Parent hubs of each link's hash-key columns: (link, column, hub).
+LINK_PARENTS = (
+    ("link_order_customer", "order_hk", "hub_order"),
+    ("link_order_customer", "customer_hk", "hub_customer"),
+    ("link_order_item", "order_hk", "hub_order"),
+    ("link_order_item", "product_hk", "hub_product"),
+    ("link_order_item", "seller_hk", "hub_seller"),
+)
+
+
+def vault_orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per link and parent: link rows, rows whose parent key has no hub row, and such keys.
+
+    Links recompute their parents' hash keys instead of looking them up, so a
+    child row that arrives before (or without) its parent leaves a link whose
+    parent hub row is missing.  The hub side is one row per key, so the left
+    join never multiplies link rows; a hot parent key is handled by adaptive
+    skew-join splitting.
+    """
+    out = []
+    for link, col, hub in LINK_PARENTS:
+        rows = tables[link].select(F.col(col).alias("_k"))
+        flagged = rows.join(
+            tables[hub].select(F.col(col).alias("_k"), F.lit(True).alias("_has_parent")), "_k", "left"
+        )
+        orphan = F.col("_has_parent").isNull()
+        out.append(
+            flagged.agg(
+                F.count(F.lit(1)).cast("bigint").alias("link_rows"),
+                _count_if(orphan).alias("orphan_rows"),
+                F.count_distinct(F.when(orphan, F.col("_k"))).cast("bigint").alias("orphan_keys"),
+            ).select(
+                F.lit(link).alias("link_name"),
+                F.lit(col).alias("parent_key"),
+                F.lit(hub).alias("hub_name"),
+                "link_rows",
+                F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+                "orphan_keys",
+            )
+        )
+    return _union(out)

@@ -15,6 +15,8 @@ from vaultflow.plans.reference_sql import (
     BV_PRODUCT_METRICS_SQL,
     BV_SELLER_METRICS_SQL,
     HUB_CUSTOMER_SQL,
+    HUB_ORDER_SQL,
+    HUB_PRODUCT_SQL,
     HUB_SELLER_SQL,
     LINK_ORDER_CUSTOMER_SQL,
     LINK_ORDER_ITEM_SQL,
@@ -329,7 +331,24 @@ JOIN sel s ON s.seller_hk = li.seller_hk
 JOIN cent sc ON sc.zip_prefix = s.zip
 """
 
+def _orphans(link_sql: str, link: str, col: str, hub_sql: str, hub: str) -> str:
+    return f"""SELECT '{link}' AS link_name, '{col}' AS parent_key, '{hub}' AS hub_name, count(*) AS link_rows,
+  count(*) FILTER (WHERE h.{col} IS NULL) AS orphan_rows, count(DISTINCT CASE WHEN h.{col} IS NULL THEN l.{col} END) AS orphan_keys
+FROM {link_sql} l LEFT JOIN {hub_sql} h ON l.{col} = h.{col}"""
+
+
+VAULT_ORPHAN_KEYS_SQL = " UNION ALL ".join(
+    [
+        _orphans(LINK_ORDER_CUSTOMER_SQL, "link_order_customer", "order_hk", HUB_ORDER_SQL, "hub_order"),
+        _orphans(LINK_ORDER_CUSTOMER_SQL, "link_order_customer", "customer_hk", HUB_CUSTOMER_SQL, "hub_customer"),
+        _orphans(LINK_ORDER_ITEM_SQL, "link_order_item", "order_hk", HUB_ORDER_SQL, "hub_order"),
+        _orphans(LINK_ORDER_ITEM_SQL, "link_order_item", "product_hk", HUB_PRODUCT_SQL, "hub_product"),
+        _orphans(LINK_ORDER_ITEM_SQL, "link_order_item", "seller_hk", HUB_SELLER_SQL, "hub_seller"),
+    ]
+)
+
 REPORT_SQL = {
+    "vault_orphan_keys": VAULT_ORPHAN_KEYS_SQL,
     "latest_customer_attributes": LATEST_CUSTOMER_ATTRIBUTES_SQL,
     "customer_moves": CUSTOMER_MOVES_SQL,
     "item_repricing_report": ITEM_REPRICING_REPORT_SQL,

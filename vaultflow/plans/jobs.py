@@ -455,3 +455,11 @@ def review_score_predictor(spark: SparkSession, landing_dir: str, root: str | No
         analytics.current_reviews(v.table("sat_order_review")),
     )
     return ml.review_score_predictions(feats, model_path=f"{_root(spark, root, 'review-model')}/model")
+
+
+def vault_orphan_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Link rows whose parent hub row is missing, per link and parent."""
+    from vaultflow.operators import quality
+
+    v = _vault(spark, landing_dir)
+    return quality.vault_orphan_keys({t: v.table(t) for t in ("link_order_customer", "link_order_item", "hub_order", "hub_customer", "hub_product", "hub_seller")})
