@@ -21,7 +21,7 @@ are read.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,7 +81,6 @@ class SatSpec:
     payload: tuple[tuple[str, str], ...]
     required: tuple[str, ...]
     carry: tuple[str, ...] = ()
-    columns: tuple[str, ...] = field(default=())
 
     def stored_columns(self) -> list[str]:
         return [

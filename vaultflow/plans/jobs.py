@@ -8,6 +8,8 @@ report over those tables.  All of them are lazy plans over the landing files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -310,8 +312,8 @@ def vault_full_refresh(spark: SparkSession, landing_dir: str, root: str | None =
     pipeline.full_refresh(store, landing_dir)
     tables = {name: stage(read_landing(spark, landing_dir, t), t) for name, t in quality.STAGED_RULE_TABLES.items()}
     tables.update({t: store.read(t) for t in quality.QUALITY_RULES if t not in tables})
-    quality.quality_report(tables).coalesce(1).write.mode("overwrite").parquet(
-        f"{store.root}/reports/quality"
+    quality.quality_report(tables).coalesce(1).write.mode("errorifexists").parquet(
+        f"{store.root}/reports/{store.new_version('quality')}"
     )
     return pipeline.row_counts(store)
 
@@ -418,8 +420,8 @@ def landing_ingest_quarantine(spark: SparkSession, landing_dir: str, root: str |
     landing = _vault(spark, landing_dir).all_landing()
     for table, df in landing.items():
         passed, bad = quality.split_quarantine(df, table)
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
-        passed.write.mode("overwrite").parquet(f"{out}/passed/{table}")
+        bad.write.mode("errorifexists").parquet(f"{out}/quarantine/{table}")
+        passed.write.mode("errorifexists").parquet(f"{out}/passed/{table}")
     return quality.quarantine_counts(landing)
 
 
@@ -437,7 +439,7 @@ def late_delivery_classifier(spark: SparkSession, landing_dir: str, root: str |
         _latest_customers(v),
         v.table("link_order_item"),
     )
-    return ml.late_delivery_scores(feats, model_path=f"{_root(spark, root, 'late-model')}/model")
+    return ml.late_delivery_scores(feats, model_path=f"{_root(spark, root, 'late-model')}/model-{os.urandom(4).hex()}")
 
 
 def review_score_predictor(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
@@ -454,7 +456,7 @@ def review_score_predictor(spark: SparkSession, landing_dir: str, root: str | No
         v.table("link_order_item"),
         analytics.current_reviews(v.table("sat_order_review")),
     )
-    return ml.review_score_predictions(feats, model_path=f"{_root(spark, root, 'review-model')}/model")
+    return ml.review_score_predictions(feats, model_path=f"{_root(spark, root, 'review-model')}/model-{os.urandom(4).hex()}")
 
 
 def vault_orphan_keys(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultflow.operators import business, marts
+from vaultflow.operators.incremental import FLOOR, merge_upsert, since_high_water
 from vaultflow.operators.staging import DEFAULT_SOURCE, stage
 from vaultflow.plans.model import (
     DERIVED_KEYS,
@@ -48,9 +49,6 @@ from vaultflow.sources.landing import extract_batches, read_landing, ts_lit
 from vaultflow.sources.schemas import FEEDS, LANDING_SCHEMAS
 from vaultflow.sources.store import TableStore
 
-FLOOR = datetime(1900, 1, 1)
-
-
 def stored_schemas(spark: SparkSession) -> dict[str, StructType]:
     """Schemas of the 22 stored tables, derived from the loaders' own output."""
     empty = {
@@ -106,7 +104,9 @@ class VaultRun:
         record_source: str = DEFAULT_SOURCE,
         threads: int = 8,
         run_ts: datetime | None = None,
+        validate: bool = True,
     ):
+        self.validate = validate
         self.store = store
         self.spark = store.spark
         self.record_source = record_source
@@ -153,22 +153,30 @@ class VaultRun:
 
         def since(df: DataFrame, mark: datetime) -> DataFrame:
             # Rows loaded after the target's mark (the last batch it absorbed).
-            return df.where(F.col("load_date") > ts_lit(mark))
+            return since_high_water(df, mark)
 
         def upsert(
             name: str, keys: DataFrame, build: Callable[[DataFrame | None], DataFrame]
         ) -> None:
             key = DERIVED_KEYS[name]
-            if name not in self.store.current_versions():
+            first_build = name not in self.store.current_versions()
+            if first_build:
                 # Never committed: every key is new, so build the table in full
                 # instead of restricting the inputs to an all-keys set.
-                snapshot = build(None).where(F.col(key).isNotNull())
+                delta = build(None)
             else:
-                keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
-                fresh = build(keys).where(F.col(key).isNotNull())
-                snapshot = self.store.read(name).join(keys, key, "left_anti").unionByName(fresh)
-            version = f"v{seq:06d}"
+                delta = build(keys.select(key).where(F.col(key).isNotNull()).distinct())
+            # Kept for the key check and the write that follows; a lost block is
+            # simply recomputed from its lineage.
+            delta = delta.persist()
+            # Touched keys that now build no row keep their old row: the vault is
+            # insert-only, so an entity never disappears from a derived table.
+            snapshot = merge_upsert(
+                None if first_build else self.store.read(name), delta, key, validate=self.validate
+            )
+            version = self.store.new_version(f"v{seq:06d}")
             self.store.write_snapshot(name, snapshot, version)
+            delta.unpersist()
             versions[name] = version
             current[name] = self.store.read_version(name, version)
 

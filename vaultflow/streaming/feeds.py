@@ -71,7 +71,7 @@ def order_status_handler(store: TableStore, record_source: str = DEFAULT_SOURCE)
         ).distinct()
         fresh = business.bv_order_status(store.read("hub_order"), store.read("sat_order"), keys)
         snapshot = store.read("bv_order_status").join(keys, "order_hk", "left_anti").unionByName(fresh)
-        version = f"s{batch_id:08d}"
+        version = store.new_version(f"s{batch_id:08d}")
         store.write_snapshot("bv_order_status", snapshot, version)
         last = staged.agg(F.max("load_date")).first()[0]
         store.commit(batch_id + 1, last, {"bv_order_status": version}, _now())
