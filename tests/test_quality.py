@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 from vaultflow.operators import quality
+from vaultflow.operators.quality_reference_sql import QUALITY_SQL
 from vaultflow.plans import jobs
-from vaultflow.sources.schemas import FEED_KEYS, LANDING_SCHEMAS, REQUIRED_KEYS
 
 
 def test_rule_count_is_158():
@@ -51,90 +51,38 @@ def odd_duck(odd):
     return duck_for(odd)
 
 
-def test_null_value_profile(spark, odd, odd_duck):
-    parts = []
-    for table, schema in LANDING_SCHEMAS.items():
-        for c in schema.fieldNames():
-            parts.append(
-                f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
-                f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows, count(*) AS total_rows FROM {table}"
-            )
-    assert_same_rows(jobs.null_value_profile(spark, odd), odd_duck, " UNION ALL ".join(parts), ignore=())
-
-
-def test_status_value_audit(spark, odd, odd_duck):
-    sql = """SELECT order_status, count(*) AS row_count, count(DISTINCT trim(order_id, ' ')) AS order_count
-             FROM shop_orders WHERE order_status IS NOT NULL AND order_status NOT IN
-             ('created','approved','invoiced','processing','shipped','delivered','canceled','unavailable')
-             GROUP BY order_status"""
-    assert_same_rows(jobs.status_value_audit(spark, odd), odd_duck, sql, ignore=())
-
-
-def test_duplicate_keys_per_batch(spark, odd, odd_duck):
-    parts = []
-    for table, keys in FEED_KEYS.items():
-        schema = dict((f.name, f.dataType.simpleString()) for f in LANDING_SCHEMAS[table].fields)
-        texts = [f"trim({k}, ' ')" if schema[k] == "string" else f"CAST({k} AS VARCHAR)" for k in keys]
-        key_value = " || '||' || ".join(texts)
-        present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
-        cols = ", ".join(LANDING_SCHEMAS[table].fieldNames())
-        parts.append(
-            f"""SELECT '{table}' AS table_name, extracted_at, {key_value} AS key_value, count(*) AS occurrences,
-                  count(DISTINCT ({cols})) AS distinct_rows
-                FROM {table} WHERE {present} GROUP BY extracted_at, key_value HAVING count(*) >= 2"""
-        )
-    assert_same_rows(jobs.duplicate_keys_per_batch(spark, odd), odd_duck, " UNION ALL ".join(parts), ignore=())
-
-
-def test_whitespace_key_audit(spark, odd, odd_duck):
-    parts = []
-    for table, cols in quality.WHITESPACE_KEY_COLUMNS.items():
-        for c in cols:
-            parts.append(
-                f"""WITH v AS (SELECT {c} AS v, count(*) AS n FROM {table} WHERE {c} IS NOT NULL GROUP BY {c}),
-                  t AS (SELECT v, n, trim(v, ' ') AS t, count(*) OVER (PARTITION BY trim(v, ' ')) AS spellings FROM v)
-                SELECT '{table}' AS table_name, '{c}' AS column_name,
-                  coalesce(sum(n) FILTER (WHERE regexp_matches(v, '^[ \\t\\r\\n]|[ \\t\\r\\n]$')), 0) AS padded_rows,
-                  count(*) FILTER (WHERE regexp_matches(v, '^[ \\t\\r\\n]|[ \\t\\r\\n]$')) AS padded_values,
-                  count(*) FILTER (WHERE spellings >= 2) AS space_trim_merges,
-                  count(*) FILTER (WHERE regexp_matches(t, '^\\t|\\t$')) AS tab_survivors
-                FROM t"""
-            )
-    sql = " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
-    assert_same_rows(jobs.whitespace_key_audit(spark, odd), odd_duck, sql, ignore=())
-
-
-def test_referential_integrity_report(spark, odd, odd_duck):
-    parts = []
-    for child_t, child_c, parent_t, parent_c in quality.RELATIONS:
-        timed = "extracted_at" in LANDING_SCHEMAS[child_t].fieldNames() and "extracted_at" in LANDING_SCHEMAS[parent_t].fieldNames()
-        first = "min(extracted_at)" if timed else "NULL::TIMESTAMP"
-        at = "c.extracted_at" if timed else "NULL::TIMESTAMP"
-        parts.append(
-            f"""SELECT '{child_t}.{child_c}->{parent_t}.{parent_c}' AS relation, count(*) AS child_rows,
-                  count(*) FILTER (WHERE p.k IS NULL) AS orphan_rows,
-                  count(*) FILTER (WHERE p.f > {at}) AS early_rows
-                FROM {child_t} c LEFT JOIN (SELECT trim({parent_c}, ' ') AS k, {first} AS f FROM {parent_t}
-                  WHERE {parent_c} IS NOT NULL GROUP BY 1) p ON trim(c.{child_c}, ' ') = p.k
-                WHERE c.{child_c} IS NOT NULL"""
-        )
-    sql = " UNION ALL ".join(parts)
-    assert_same_rows(jobs.referential_integrity_report(spark, odd), odd_duck, sql, ignore=())
+@pytest.mark.parametrize(
+    "name",
+    [
+        "null_value_profile",
+        "status_value_audit",
+        "duplicate_keys_per_batch",
+        "whitespace_key_audit",
+        "referential_integrity_report",
+        "quality_report",
+    ],
+)
+def test_audit_matches_reference(spark, odd, odd_duck, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd_duck, QUALITY_SQL[name], ignore=())
 
 
 def test_landing_ingest_quarantine(spark, odd, odd_duck, tmp_path):
-    parts = []
-    for table, keys in REQUIRED_KEYS.items():
-        bad = " OR ".join(f"{k} IS NULL" for k in keys)
-        parts.append(
-            f"SELECT '{table}' AS table_name, 'null_key' AS reason, count(*) FILTER (WHERE {bad}) AS quarantined_rows, "
-            f"count(*) AS source_rows FROM {table}"
-        )
-    sql = f"SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE quarantined_rows > 0"
     out = str(tmp_path / "ingest")
-    assert_same_rows(jobs.landing_ingest_quarantine(spark, odd, out), odd_duck, sql, ignore=())
+    df = jobs.landing_ingest_quarantine(spark, odd, out)
+    assert_same_rows(df, odd_duck, QUALITY_SQL["landing_ingest_quarantine"], ignore=())
     written = spark.read.parquet(f"{out}/quarantine/order_items")
     assert written.where(F.col("order_item_id").isNotNull() & F.col("order_id").isNotNull()).count() == 0
     passed = spark.read.parquet(f"{out}/passed/order_items").count()
     total = odd_duck.sql("SELECT count(*) FROM order_items").fetchall()[0][0]
     assert passed + written.count() == total
+
+
+def test_order_mart_as_of(spark, sf01):
+    assert_same_rows(jobs.order_mart_as_of(spark, sf01), duck_for(sf01), QUALITY_SQL["order_mart_as_of"], ignore=())
+
+
+def test_stored_vault_reports(spark, sf001, tmp_path):
+    con = duck_for(sf001)
+    for name in ("vault_full_refresh", "vault_high_water_marks", "vault_incremental_run"):
+        df = getattr(jobs, name)(spark, sf001, str(tmp_path / name))
+        assert_same_rows(df, con, QUALITY_SQL[name], ignore=())

@@ -4,8 +4,8 @@ Each statement computes, over the landing tables registered as views under
 their own names, what the Spark job of the same name returns after loading
 every extract in order.  They are independent statements written as a plain
 relational specification (no incremental logic), used by the tests to check
-the Spark jobs row for row.  ``pl_load_date`` is the mart run's time and is
-left NULL here.
+the Spark jobs row for row.  ``pl_load_date`` is the mart run's time, so it
+is the statement's own run time here and is not compared.
 """
 
 from __future__ import annotations
@@ -241,7 +241,7 @@ def _ratio(num: str, den: str) -> str:
 
 PL_ORDER_ANALYTICS_SQL = f"""(
   SELECT *, {_ratio("total_freight_value", "total_order_value")} AS freight_percentage,
-         CAST(NULL AS TIMESTAMP) AS pl_load_date
+         CAST(now() AS TIMESTAMP) AS pl_load_date
   FROM (
     SELECT s.order_hk, s.order_id, s.order_status, s.business_order_status, s.delivery_performance,
       {", ".join("s." + t for t in ORDER_TS)},
@@ -262,14 +262,14 @@ PL_ORDER_ANALYTICS_SQL = f"""(
 PL_CUSTOMER_ANALYTICS_SQL = f"""(
   SELECT m.customer_hk, h.customer_id, m.total_orders, m.total_product_spend, m.total_freight_spend,
     m.total_spend, {_ratio("m.total_spend", "m.total_orders")} AS average_order_value,
-    m.last_order_date, m.load_date, CAST(NULL AS TIMESTAMP) AS pl_load_date
+    m.last_order_date, m.load_date, CAST(now() AS TIMESTAMP) AS pl_load_date
   FROM {BV_CUSTOMER_METRICS_SQL} m JOIN {HUB_CUSTOMER_SQL} h ON m.customer_hk = h.customer_hk
 )"""
 PL_PRODUCT_ANALYTICS_SQL = f"""(
   SELECT m.product_hk, h.product_id, c.product_category_name, m.total_items_sold, m.total_product_revenue,
     m.total_freight_value, m.total_revenue,
     {_ratio("m.total_product_revenue", "m.total_items_sold")} AS average_item_price,
-    m.load_date, CAST(NULL AS TIMESTAMP) AS pl_load_date
+    m.load_date, CAST(now() AS TIMESTAMP) AS pl_load_date
   FROM {BV_PRODUCT_METRICS_SQL} m JOIN {HUB_PRODUCT_SQL} h ON m.product_hk = h.product_hk
   LEFT JOIN {_current(SAT_PRODUCT_SQL, "product_hk")} c ON m.product_hk = c.product_hk
 )"""
@@ -277,7 +277,7 @@ PL_SELLER_ANALYTICS_SQL = f"""(
   SELECT m.seller_hk, h.seller_id, c.seller_city, c.seller_state, m.total_items_sold, m.total_product_revenue,
     m.total_freight_value, m.total_revenue,
     {_ratio("m.total_product_revenue", "m.total_items_sold")} AS average_item_price,
-    m.load_date, CAST(NULL AS TIMESTAMP) AS pl_load_date
+    m.load_date, CAST(now() AS TIMESTAMP) AS pl_load_date
   FROM {BV_SELLER_METRICS_SQL} m JOIN {HUB_SELLER_SQL} h ON m.seller_hk = h.seller_hk
   LEFT JOIN {_current(SAT_SELLER_SQL, "seller_hk")} c ON m.seller_hk = c.seller_hk
 )"""
