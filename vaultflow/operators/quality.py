@@ -180,14 +180,14 @@ def null_value_profile(landing: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _key_value(df: DataFrame, parts: Sequence[str]) -> Column:
+def key_value_text(df: DataFrame, parts: Sequence[str]) -> Column:
     """Trimmed key parts joined by ``||``, integers as decimal digits."""
     types = dict(df.dtypes)
     texts = [trim_spaces(p) if types[p] == "string" else F.col(p).cast("string") for p in parts]
     return F.concat_ws("||", *texts)
 
 
-def _keys_present(parts: Sequence[str]) -> Column:
+def keys_present(parts: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(p).isNotNull() for p in parts])
 
 
@@ -204,10 +204,10 @@ def duplicate_keys_per_batch(feeds: dict[str, DataFrame]) -> DataFrame:
         df = feeds[table]
         cols = df.columns
         distinct_rows = (
-            df.where(_keys_present(keys))
+            df.where(keys_present(keys))
             .groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("_n"))
-            .select("extracted_at", _key_value(df, keys).alias("key_value"), "_n")
+            .select("extracted_at", key_value_text(df, keys).alias("key_value"), "_n")
         )
         parts.append(
             distinct_rows.groupBy("extracted_at", "key_value")
@@ -344,7 +344,7 @@ def split_quarantine(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     Quarantined rows keep every source column and gain ``table_name`` and
     ``reason``.  Empty or blank strings are not NULL and pass.
     """
-    bad = ~_keys_present(REQUIRED_KEYS[table])
+    bad = ~keys_present(REQUIRED_KEYS[table])
     passed = df.where(~bad)
     quarantined = df.where(bad).select(
         F.lit(table).alias("table_name"), F.lit("null_key").alias("reason"), *df.columns
@@ -356,7 +356,7 @@ def quarantine_counts(landing: dict[str, DataFrame]) -> DataFrame:
     """Quarantined and source rows per table and reason (only reasons that occur)."""
     parts = []
     for table, df in landing.items():
-        bad = ~_keys_present(REQUIRED_KEYS[table])
+        bad = ~keys_present(REQUIRED_KEYS[table])
         parts.append(
             df.agg(
                 _count_if(bad).alias("quarantined_rows"), F.count(F.lit(1)).alias("source_rows")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vaultflow.functions.hashing import sha256_hex, trim_spaces
 from vaultflow.operators import business
-from vaultflow.operators.quality import _key_value, _keys_present
+from vaultflow.operators.quality import key_value_text, keys_present
 from vaultflow.operators.staging import DEFAULT_SOURCE, stage
 from vaultflow.plans.model import load_raw_table
 from vaultflow.sources.schemas import FEED_KEYS, LANDING_SCHEMAS
@@ -136,9 +136,9 @@ def monitor_handler(spark: SparkSession, root: str, table: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        keyed = batch.where(_keys_present(key_parts))
+        keyed = batch.where(keys_present(key_parts))
         new_keys = (
-            keyed.groupBy(_key_value(batch, key_parts).alias("key_value"))
+            keyed.groupBy(key_value_text(batch, key_parts).alias("key_value"))
             .agg(F.min("extracted_at").alias("first_seen"))
             .join(read(keys_path, "key_value string, first_seen timestamp_ntz"), "key_value", "left_anti")
         )
