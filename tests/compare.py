@@ -41,12 +41,31 @@ def rows_of_duck(con, sql, cols):
     return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
+
+
+def _pair_off(extra: list, missing: list) -> tuple[list, list]:
+    """Drop pairs of rows that differ only in the last digits of a double."""
+    left = []
+    pool = list(missing)
+    for row in extra:
+        for i, other in enumerate(pool):
+            if len(row) == len(other) and all(_close(a, b) for a, b in zip(row, other)):
+                pool.pop(i)
+                break
+        else:
+            left.append(row)
+    return left, pool
+
+
 def assert_same_rows(df, con, sql, ignore=("pl_load_date",), show=5):
     cols, got = rows_of_spark(df, ignore)
     want = rows_of_duck(con, sql, cols)
     cg, cw = Counter(got), Counter(want)
-    extra = list((cg - cw).elements())
-    missing = list((cw - cg).elements())
+    extra, missing = _pair_off(list((cg - cw).elements()), list((cw - cg).elements()))
     assert not extra and not missing, (
         f"{len(got)} rows vs {len(want)} expected; "
         f"{len(extra)} unexpected e.g. {extra[:show]}; {len(missing)} missing e.g. {missing[:show]}; cols={cols}"

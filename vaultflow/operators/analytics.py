@@ -806,3 +806,28 @@ def approx_seller_heavy_hitters(
     return summary.where(F.col("seller_hk").isNotNull() & (F.col("n") >= F.lit(threshold))).select(
         "seller_hk", F.col("n").cast("bigint").alias("estimated_items")
     )
+
+
+def order_lead_times(order_status: DataFrame) -> DataFrame:
+    """Monthly fulfilment lead times in hours over each order's current version.
+
+    Steps are purchase -> approval, approval -> carrier hand-off and carrier ->
+    customer; each mean covers the orders that have both of its dates.  A
+    carrier date stamped before the purchase is counted, and kept in the means.
+    """
+
+    def hours(later: str, earlier: str) -> Column:
+        return micros_between(F.col(later), F.col(earlier)) / 3_600_000_000
+
+    return order_status.groupBy(_month("order_purchase_timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("order_approved_at").alias("approved_orders"),
+        F.avg(hours("order_approved_at", "order_purchase_timestamp")).alias("mean_approval_hours"),
+        F.avg(hours("order_delivered_carrier_date", "order_approved_at")).alias("mean_handoff_hours"),
+        F.avg(hours("order_delivered_customer_date", "order_delivered_carrier_date")).alias("mean_transit_hours"),
+        F.sum(
+            F.when(F.col("order_delivered_carrier_date") < F.col("order_purchase_timestamp"), 1).otherwise(0)
+        )
+        .cast("bigint")
+        .alias("carrier_before_purchase"),
+    )

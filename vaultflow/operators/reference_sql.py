@@ -347,7 +347,22 @@ VAULT_ORPHAN_KEYS_SQL = " UNION ALL ".join(
     ]
 )
 
+def _hours(later: str, earlier: str) -> str:
+    return f"date_diff('microsecond', {earlier}, {later}) / 3600000000.0"
+
+
+ORDER_LEAD_TIMES_SQL = f"""
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, count(*) AS orders,
+  count(order_approved_at) AS approved_orders,
+  avg({_hours("order_approved_at", "order_purchase_timestamp")}) AS mean_approval_hours,
+  avg({_hours("order_delivered_carrier_date", "order_approved_at")}) AS mean_handoff_hours,
+  avg({_hours("order_delivered_customer_date", "order_delivered_carrier_date")}) AS mean_transit_hours,
+  count(*) FILTER (WHERE order_delivered_carrier_date < order_purchase_timestamp) AS carrier_before_purchase
+FROM {BV_ORDER_STATUS_SQL} GROUP BY month
+"""
+
 REPORT_SQL = {
+    "order_lead_times": ORDER_LEAD_TIMES_SQL,
     "vault_orphan_keys": VAULT_ORPHAN_KEYS_SQL,
     "latest_customer_attributes": LATEST_CUSTOMER_ATTRIBUTES_SQL,
     "customer_moves": CUSTOMER_MOVES_SQL,

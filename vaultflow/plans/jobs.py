@@ -465,3 +465,8 @@ def vault_orphan_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     v = _vault(spark, landing_dir)
     return quality.vault_orphan_keys({t: v.table(t) for t in ("link_order_customer", "link_order_item", "hub_order", "hub_customer", "hub_product", "hub_seller")})
+
+
+def order_lead_times(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly purchase-to-approval, hand-off and transit hours."""
+    return analytics.order_lead_times(_vault(spark, landing_dir).table("bv_order_status"))
