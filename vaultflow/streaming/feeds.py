@@ -64,6 +64,11 @@ def order_status_handler(store: TableStore, record_source: str = DEFAULT_SOURCE)
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = stage(batch, "shop_orders", None, record_source)
         staged = staged.persist()
+        last = staged.agg(F.max("load_date")).first()[0]
+        if last is None:
+            # An empty micro-batch: nothing to append, upsert or commit.
+            staged.unpersist()
+            return
         for name in ("hub_order", "sat_order"):
             store.append_raw(name, load_raw_table(name, staged, store.read(name)))
         keys = staged.where(F.col("order_id").isNotNull()).select(
@@ -73,7 +78,6 @@ def order_status_handler(store: TableStore, record_source: str = DEFAULT_SOURCE)
         snapshot = store.read("bv_order_status").join(keys, "order_hk", "left_anti").unionByName(fresh)
         version = store.new_version(f"s{batch_id:08d}")
         store.write_snapshot("bv_order_status", snapshot, version)
-        last = staged.agg(F.max("load_date")).first()[0]
         store.commit(batch_id + 1, last, {"bv_order_status": version}, _now())
         staged.unpersist()
 
