@@ -79,12 +79,32 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def _run_parallel(tasks: dict[str, Callable[[], object]], threads: int) -> dict[str, object]:
+def _run_graph(tasks: dict[str, tuple[tuple[str, ...], Callable[[], object]]], threads: int) -> None:
+    """Run tasks from driver threads, each once the tasks it depends on have finished.
+
+    ``tasks`` must list every task after its dependencies.  Spark runs the
+    jobs the threads submit side by side.
+    """
     if threads <= 1:
-        return {k: fn() for k, fn in tasks.items()}
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
-        return {k: f.result() for k, f in futures.items()}
+        for _, fn in tasks.values():
+            fn()
+        return
+    futures: dict[str, object] = {}
+
+    def after(deps: tuple[str, ...], fn: Callable[[], object]) -> Callable[[], object]:
+        def run():
+            for d in deps:
+                futures[d].result()
+            return fn()
+
+        return run
+
+    # Waiting tasks hold a thread, so give every task one.
+    with ThreadPoolExecutor(max_workers=max(threads, len(tasks))) as pool:
+        for name, (deps, fn) in tasks.items():
+            futures[name] = pool.submit(after(deps, fn))
+        for f in futures.values():
+            f.result()
 
 
 @dataclass
@@ -144,13 +164,13 @@ class VaultRun:
 
             return run
 
-        _run_parallel({t: raw_task(t) for t in RAW_TABLES}, self.threads)
-
-        raw = {t: self.store.read(t) for t in RAW_TABLES}
         versions: dict[str, str] = {}
         current: dict[str, DataFrame] = {}
         run_ts = self.run_ts or _now()
 
+        def raw(name: str) -> DataFrame:
+            return self.store.read(name)
+
         def since(df: DataFrame, mark: datetime) -> DataFrame:
             # Rows loaded after the target's mark (the last batch it absorbed).
             return since_high_water(df, mark)
@@ -184,11 +204,10 @@ class VaultRun:
         # only raw rows carry the time they were loaded.  Derived rows carry
         # business dates, which a late-arriving parent can leave behind the mark.
         m = marks
-        lo, so = raw["link_order_item"], raw["sat_order_item"]
-        loc = raw["link_order_customer"]
 
         def item_keys(group: str, mark: datetime) -> DataFrame:
-            changed_items = since(so, mark).select("order_item_hk")
+            lo = raw("link_order_item")
+            changed_items = since(raw("sat_order_item"), mark).select("order_item_hk")
             return since(lo, mark).select(group).unionByName(
                 lo.join(changed_items, "order_item_hk", "left_semi").select(group)
             )
@@ -198,14 +217,15 @@ class VaultRun:
             return reduce(
                 DataFrame.unionByName,
                 [
-                    since(raw["sat_order"], mark).select("order_hk"),
-                    since(raw["hub_order"], mark).select("order_hk"),
+                    since(raw("sat_order"), mark).select("order_hk"),
+                    since(raw("hub_order"), mark).select("order_hk"),
                     item_keys("order_hk", mark),
                 ],
             )
 
         def customer_keys(mark: datetime) -> DataFrame:
             """Customers with a new order link, or linked to an order that changed."""
+            loc = raw("link_order_customer")
             return since(loc, mark).select("customer_hk").unionByName(
                 loc.join(order_keys(mark), "order_hk", "left_semi").select("customer_hk")
             )
@@ -213,73 +233,88 @@ class VaultRun:
         def entity_keys(group: str, hub: str, sat: str, mark: datetime) -> DataFrame:
             return reduce(
                 DataFrame.unionByName,
-                [
-                    item_keys(group, mark),
-                    since(raw[hub], mark).select(group),
-                    since(raw[sat], mark).select(group),
-                ],
+                [item_keys(group, mark), since(raw(hub), mark).select(group), since(raw(sat), mark).select(group)],
+            )
+
+        def rollup(name: str, group: str, builder):
+            return lambda: upsert(
+                name,
+                item_keys(group, m[name]),
+                lambda k: builder(raw("link_order_item"), raw("sat_order_item"), k),
             )
 
-        # Wave 1: order status and the three item rollups.
-        wave1 = {
-            "bv_order_status": lambda: upsert(
+        items = ("link_order_item", "sat_order_item")
+        orders = ("hub_order", "sat_order") + items
+        # Each table starts as soon as every table it reads has been written.
+        tasks: dict[str, tuple[tuple[str, ...], Callable[[], object]]] = {
+            t: ((), raw_task(t)) for t in RAW_TABLES
+        }
+        tasks["bv_order_status"] = (
+            ("hub_order", "sat_order"),
+            lambda: upsert(
                 "bv_order_status",
-                since(raw["sat_order"], m["bv_order_status"]).select("order_hk").unionByName(
-                    since(raw["hub_order"], m["bv_order_status"]).select("order_hk")
+                since(raw("sat_order"), m["bv_order_status"]).select("order_hk").unionByName(
+                    since(raw("hub_order"), m["bv_order_status"]).select("order_hk")
                 ),
-                lambda k: business.bv_order_status(raw["hub_order"], raw["sat_order"], k),
-            ),
-            "bv_order_metrics": lambda: upsert(
-                "bv_order_metrics",
-                item_keys("order_hk", m["bv_order_metrics"]),
-                lambda k: business.bv_order_metrics(lo, so, k),
-            ),
-            "bv_product_metrics": lambda: upsert(
-                "bv_product_metrics",
-                item_keys("product_hk", m["bv_product_metrics"]),
-                lambda k: business.bv_product_metrics(lo, so, k),
-            ),
-            "bv_seller_metrics": lambda: upsert(
-                "bv_seller_metrics",
-                item_keys("seller_hk", m["bv_seller_metrics"]),
-                lambda k: business.bv_seller_metrics(lo, so, k),
+                lambda k: business.bv_order_status(raw("hub_order"), raw("sat_order"), k),
             ),
-        }
-        _run_parallel(wave1, self.threads)
-        status, om = current["bv_order_status"], current["bv_order_metrics"]
-        pm, sm = current["bv_product_metrics"], current["bv_seller_metrics"]
-
-        wave2 = {
-            "bv_customer_metrics": lambda: upsert(
+        )
+        tasks["bv_order_metrics"] = (items, rollup("bv_order_metrics", "order_hk", business.bv_order_metrics))
+        tasks["bv_product_metrics"] = (items, rollup("bv_product_metrics", "product_hk", business.bv_product_metrics))
+        tasks["bv_seller_metrics"] = (items, rollup("bv_seller_metrics", "seller_hk", business.bv_seller_metrics))
+        tasks["bv_customer_metrics"] = (
+            orders + ("link_order_customer", "bv_order_status", "bv_order_metrics"),
+            lambda: upsert(
                 "bv_customer_metrics",
                 customer_keys(m["bv_customer_metrics"]),
-                lambda k: business.bv_customer_metrics(loc, status, om, k),
+                lambda k: business.bv_customer_metrics(
+                    raw("link_order_customer"), current["bv_order_status"], current["bv_order_metrics"], k
+                ),
             ),
-            "pl_order_analytics": lambda: upsert(
+        )
+        tasks["pl_order_analytics"] = (
+            orders + ("bv_order_status", "bv_order_metrics"),
+            lambda: upsert(
                 "pl_order_analytics",
                 order_keys(m["pl_order_analytics"]),
-                lambda k: marts.pl_order_analytics(status, om, run_ts, k),
+                lambda k: marts.pl_order_analytics(
+                    current["bv_order_status"], current["bv_order_metrics"], run_ts, k
+                ),
             ),
-            "pl_product_analytics": lambda: upsert(
+        )
+        tasks["pl_product_analytics"] = (
+            items + ("hub_product", "sat_product", "bv_product_metrics"),
+            lambda: upsert(
                 "pl_product_analytics",
                 entity_keys("product_hk", "hub_product", "sat_product", m["pl_product_analytics"]),
-                lambda k: marts.pl_product_analytics(pm, raw["hub_product"], raw["sat_product"], run_ts, k),
+                lambda k: marts.pl_product_analytics(
+                    current["bv_product_metrics"], raw("hub_product"), raw("sat_product"), run_ts, k
+                ),
             ),
-            "pl_seller_analytics": lambda: upsert(
+        )
+        tasks["pl_seller_analytics"] = (
+            items + ("hub_seller", "sat_seller", "bv_seller_metrics"),
+            lambda: upsert(
                 "pl_seller_analytics",
                 entity_keys("seller_hk", "hub_seller", "sat_seller", m["pl_seller_analytics"]),
-                lambda k: marts.pl_seller_analytics(sm, raw["hub_seller"], raw["sat_seller"], run_ts, k),
+                lambda k: marts.pl_seller_analytics(
+                    current["bv_seller_metrics"], raw("hub_seller"), raw("sat_seller"), run_ts, k
+                ),
             ),
-        }
-        _run_parallel(wave2, self.threads)
-        cm = current["bv_customer_metrics"]
-        upsert(
-            "pl_customer_analytics",
-            customer_keys(m["pl_customer_analytics"]).unionByName(
-                since(raw["hub_customer"], m["pl_customer_analytics"]).select("customer_hk")
+        )
+        tasks["pl_customer_analytics"] = (
+            orders + ("link_order_customer", "hub_customer", "bv_customer_metrics"),
+            lambda: upsert(
+                "pl_customer_analytics",
+                customer_keys(m["pl_customer_analytics"]).unionByName(
+                    since(raw("hub_customer"), m["pl_customer_analytics"]).select("customer_hk")
+                ),
+                lambda k: marts.pl_customer_analytics(
+                    current["bv_customer_metrics"], raw("hub_customer"), run_ts, k
+                ),
             ),
-            lambda k: marts.pl_customer_analytics(cm, raw["hub_customer"], run_ts, k),
         )
+        _run_graph(tasks, self.threads)
         self.store.commit(seq, last_load, versions, _now())
         return BatchResult(seq, first_load, last_load, versions)
 
