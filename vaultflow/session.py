@@ -53,18 +53,20 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it.  Only when it is
-    unset (a local run or a test) is a fresh local folder created and set.
+    Uses the folder the cluster names (``spark.checkpoint.dir``, or the one
+    already set on the context) and makes sure ``DataFrame.checkpoint`` uses
+    it.  Only when neither is set (a local run or a test) is a fresh local
+    folder created and set.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir() if hasattr(
-            spark.sparkContext, "getCheckpointDir"
-        ) else None
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    on_context = sc.getCheckpointDir()
+    current = configured or on_context
     if not current:
         current = tempfile.mkdtemp(prefix="vaultflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
+    if not on_context:
+        sc.setCheckpointDir(current)
     return str(current).rstrip("/")
 
 
