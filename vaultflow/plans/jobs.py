@@ -373,8 +373,16 @@ def incremental_equivalence_check(spark: SparkSession, landing_dir: str, root: s
     base = _root(spark, root, "vault-equivalence")
     inc = pipeline.open_store(spark, f"{base}/incremental")
     full = pipeline.open_store(spark, f"{base}/full")
-    pipeline.load_landing(inc, landing_dir, batches_per_commit=1)
-    pipeline.full_refresh(full, landing_dir)
+    # The two builds share nothing, so they run side by side.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        builds = [
+            pool.submit(pipeline.load_landing, inc, landing_dir, 1),
+            pool.submit(pipeline.full_refresh, full, landing_dir),
+        ]
+        for b in builds:
+            b.result()
     tables = pipeline.STORED_TABLES
     diff = pipeline.compare_tables({t: inc.read(t) for t in tables}, {t: full.read(t) for t in tables})
     return diff.select(
