@@ -180,6 +180,13 @@ class VaultRun:
         ) -> None:
             key = DERIVED_KEYS[name]
             first_build = name not in self.store.current_versions()
+            if not first_build and all(
+                (self.store.raw_mark(t) or FLOOR) <= m[name] for t in raw_inputs[name]
+            ):
+                # No raw row was loaded after this table's mark (read from the
+                # partition folders, no job): nothing is touched, keep the snapshot.
+                current[name] = self.store.read(name)
+                return
             if first_build:
                 # Never committed: every key is new, so build the table in full
                 # instead of restricting the inputs to an all-keys set.
@@ -314,6 +321,7 @@ class VaultRun:
                 ),
             ),
         )
+        raw_inputs = {name: [d for d in deps if d in RAW_SPECS] for name, (deps, _) in tasks.items()}
         _run_graph(tasks, self.threads)
         self.store.commit(seq, last_load, versions, _now())
         return BatchResult(seq, first_load, last_load, versions)
