@@ -10,7 +10,8 @@ A *batch* is one or more landing extracts loaded together.  Each batch:
 3. rebuilds, for every business-vault table and mart, only the keys touched
    since that target's mark - each over all of its current rows, so totals
    stay lifetime totals - and writes a new snapshot (untouched rows are
-   carried over, touched rows replaced);
+   carried over, touched rows replaced); a table none of whose raw inputs
+   gained a row keeps its current snapshot;
 4. commits all new snapshots with one append to the commit log.
 
 Because every step is idempotent and the commit comes last, a run that stops
