@@ -37,6 +37,8 @@ from vaultflow.llm.common import stored
 MAIN_SHARE = 0.95
 #: Pages from which a text that never changes counts as template text.
 TEMPLATE_PAGES = 5
+#: Elements nested deeper share the path of the one above.
+MAX_DEPTH = 60
 
 # Elements whose content is never part of an article.
 _DROPPED = set("head nav header footer aside form button select menu dialog iframe noscript template object svg math canvas video audio".split())
@@ -106,7 +108,7 @@ def read_page(page: str) -> Iterator[tuple[str, str | None, bool]]:
         if not end:
             label, dropped = _element(tag, attributes, any(x[0] in ("article", "main") for x in inner))
             _, above, above_out = inner[-1] if inner else ("", "", False)
-            inner.append((tag, f"{above}/{label}" if is_block else above, above_out or dropped))
+            inner.append((tag, f"{above}/{label}" if is_block and above.count("/") < MAX_DEPTH else above, above_out or dropped))
         if is_block or (inner[-1][2] if inner else False) != out:
             if whole := block():
                 yield path, whole, out
