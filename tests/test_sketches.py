@@ -42,7 +42,7 @@ def test_product_pairs_with_large_baskets_match_brute_force(spark):
     rows.append(("big1", "p99"))
     rows.append(("big2", "p99"))
     link = spark.createDataFrame(rows, "order_hk string, product_hk string")
-    got = analytics.product_pairs_bought_together(link, max_basket=8).toPandas()
+    got = analytics.product_pairs_bought_together(link).toPandas()
     pdf = pd.DataFrame(rows, columns=["o", "p"]).drop_duplicates()
     pairs = pdf.merge(pdf, on="o").query("p_x < p_y").groupby(["p_x", "p_y"]).size()
     pairs = pairs[pairs >= 2]

@@ -85,3 +85,16 @@ def test_extract_monitor_counts(spark):
     # c1 is sent again unchanged (a repeat); c4 is new.
     assert (rep[T2].rows, rep[T2].new_keys, rep[T2].repeat_rows) == (2, 1, 1)
     assert isinstance(rep[T2].extracted_at, datetime)
+
+
+def test_extract_monitor_counts_an_extract_that_arrives_in_two_runs(spark):
+    base = tempfile.mkdtemp(prefix="monitor-")
+    os.makedirs(f"{base}/feed")
+    rows = [(f"c{i}", None if i == 3 else f"u{i}", "01000", "city", "SP", T1) for i in (1, 2, 3)] + [(None, "u", "0", "x", "SP", T1)]
+    for i, part in enumerate((rows[:1], rows[1:])):
+        deliver(spark, write_landing(spark, {"customers": part}), "customers", f"{base}/feed")
+        for name in [x for x in os.listdir(f"{base}/feed") if x.startswith("e")]:
+            os.rename(f"{base}/feed/{name}", f"{base}/feed/run{i}-{name}")
+        stream = read_feed_stream(spark, f"{base}/feed", "customers")
+        report = run_extract_monitor(spark, stream, "customers", f"{base}/state", f"{base}/ckpt").collect()
+    assert [(r.rows, r.new_keys, r.repeat_rows) for r in report] == [(4, 3, 0)]

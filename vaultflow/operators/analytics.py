@@ -683,61 +683,26 @@ def approx_distinct_persons_by_state(latest_customers: DataFrame, rsd: float = 0
 # Market baskets
 
 
-def product_pairs_bought_together(
-    link_order_item: DataFrame, min_orders: int = 2, max_basket: int = 100
-) -> DataFrame:
+def product_pairs_bought_together(link_order_item: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of different products sharing at least ``min_orders`` baskets.
 
     A basket is an order's set of distinct products.  A product in fewer than
     ``min_orders`` baskets cannot be in a qualifying pair, so it is dropped
-    first.  Pairs are then counted from baskets of at most ``max_basket``
-    products by a self-join on the order (at most ``max_basket`` partners per
-    row).  Larger baskets never expand into all their pairs: they only add to
-    pairs already found (two membership joins), plus pairs of products that
-    recur in two or more large baskets.  Counts are exact.
+    first.  The rest join on their order; each task sums the pairs it makes
+    before they are shuffled, and adaptive execution splits an order with very
+    many products over several tasks.
     """
     baskets = link_order_item.select("order_hk", "product_hk").distinct()
     per_product = baskets.groupBy("product_hk").agg(F.count(F.lit(1)).alias("n"))
     frequent = per_product.where(F.col("n") >= min_orders).select("product_hk")
     members = baskets.join(frequent, "product_hk", "left_semi")
-    sizes = members.groupBy("order_hk").agg(F.count(F.lit(1)).alias("size"))
-    small = members.join(sizes.where(F.col("size") <= max_basket), "order_hk", "left_semi")
-    large = members.join(sizes.where(F.col("size") > max_basket), "order_hk", "left_semi")
-
-    def pairs_within(m: DataFrame) -> DataFrame:
-        a = m.select("order_hk", F.col("product_hk").alias("product_a"))
-        b = m.select("order_hk", F.col("product_hk").alias("product_b"))
-        return a.join(b, "order_hk").where(F.col("product_a") < F.col("product_b"))
-
-    from_small = pairs_within(small).groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    # Large baskets holding both products of a pair already found.
-    la = large.select("order_hk", F.col("product_hk").alias("product_a"))
-    lb = large.select("order_hk", F.col("product_hk").alias("product_b"))
-    extra = (
-        from_small.select("product_a", "product_b")
-        .join(la, "product_a")
-        .join(lb, ["order_hk", "product_b"], "left_semi")
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders"))
-    )
-    # Pairs seen only in large baskets need two of them; only products that
-    # recur across large baskets can form such a pair.
-    recurring = large.groupBy("product_hk").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") >= min_orders
-    )
-    only_large = (
-        pairs_within(large.join(recurring, "product_hk", "left_semi"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders"))
-        .join(from_small, ["product_a", "product_b"], "left_anti")
-    )
+    a = members.select("order_hk", F.col("product_hk").alias("product_a"))
+    b = members.select("order_hk", F.col("product_hk").alias("product_b"))
     counts = (
-        from_small.unionByName(extra)
+        a.join(b, "order_hk")
+        .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
-        .agg(F.sum("orders").alias("orders"))
-        .unionByName(only_large)
+        .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
     na = per_product.select(F.col("product_hk").alias("product_a"), F.col("n").alias("orders_a"))

@@ -107,7 +107,7 @@ def item_rollup(
             F.count(F.lit(1)).alias(count_name),
             F.sum("price").alias(product_name),
             F.sum("freight_value").alias(freight_name),
-            F.sum(F.col("price") + F.col("freight_value")).alias(total_name),
+            F.sum(F.col("price") + F.col("freight_value")).cast("decimal(22,2)").alias(total_name),
             F.max("load_date").alias("load_date"),
             F.max("record_source").alias("record_source"),
         )

@@ -251,8 +251,8 @@ WHITESPACE_KEY_COLUMNS = {
 
 def whitespace_key_audit(feeds: dict[str, DataFrame]) -> DataFrame:
     """Padded key values, and values that merge or stay apart after U+0020 trimming."""
-    padded = r"^[ \t\r\n]|[ \t\r\n]$"
-    tab_edge = r"^\t|\t$"
+    padded = r"^[ \t\r\n]|[ \t\r\n]\z"
+    tab_edge = r"^\t|\t\z"
     parts = []
     for table, cols in WHITESPACE_KEY_COLUMNS.items():
         if table not in feeds:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vaultflow.operators import analytics
 from vaultflow.operators.staging import stage
 from vaultflow.plans.replay import LandingVault
-from vaultflow.sources.landing import read_landing, ts_lit
+from vaultflow.sources.landing import landing_path, read_landing, ts_lit
 
 REFERENCE_LOAD_TS = "2016-10-01 03:00:00"
 
@@ -80,13 +80,12 @@ pl_product_analytics = _table("pl_product_analytics")
 pl_seller_analytics = _table("pl_seller_analytics")
 
 
-def sat_seller_latest_compare(spark: SparkSession, landing_dir: str) -> DataFrame:
+def sat_seller_latest_compare(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
     """Seller satellite loaded with compare-to-latest: a return to an old address is stored."""
-    from vaultflow.plans.model import RAW_SPECS
-    from vaultflow.operators.vault import load_satellite
+    from vaultflow.plans import pipeline
 
-    v = _vault(spark, landing_dir)
-    return load_satellite(v.staged("sellers"), RAW_SPECS["sat_seller"], compare="latest")
+    store = pipeline.open_store(spark, _root(spark, root, "seller-versions"))
+    return pipeline.load_seller_versions(store, _vault(spark, landing_dir).staged("sellers"))
 
 
 # Reports
@@ -478,3 +477,29 @@ def vault_orphan_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
 def order_lead_times(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly purchase-to-approval, hand-off and transit hours."""
     return analytics.order_lead_times(_vault(spark, landing_dir).table("bv_order_status"))
+
+
+def corrected_extract_backfill(
+    spark: SparkSession,
+    landing_dir: str,
+    extract: str = "2018-01-01 03:00:00",
+    load_time: str = "2019-02-01 00:00:00",
+    root: str | None = None,
+) -> DataFrame:
+    """Load the corrected copy of a faulty extract and report what changed per stored table.
+
+    ``<table>_corrected`` in the landing folder is the complete copy of the extract for orders, items and
+    payments.  Corrected rows become the newest versions unless a later extract changed their key.  The vault
+    is insert-only, so rows that the copy leaves out stay as history.
+    """
+    from datetime import datetime
+
+    from vaultflow.plans import pipeline
+
+    store = pipeline.open_store(spark, _root(spark, root, "vault-backfill"))
+    pipeline.full_refresh(store, landing_dir)
+    corrected = {
+        t: spark.read.parquet(landing_path(landing_dir, f"{t}_corrected")).withColumn("extracted_at", ts_lit(extract))
+        for t in ("shop_orders", "order_items", "order_payments")
+    }
+    return pipeline.load_correction(store, corrected, datetime.fromisoformat(extract), datetime.fromisoformat(load_time))

@@ -2,13 +2,13 @@
 
 A *batch* is one or more landing extracts loaded together.  Each batch:
 
-1. reads every target's high-water mark (its greatest ``load_date``) and
-   rejects a load time older than any raw target's mark;
+1. rejects a load time older than the last committed batch (rows of a batch
+   that stopped before its commit don't count, so it can be loaded again);
 2. appends unseen keys and versions to the 13 raw-vault tables (the loaders
    anti-join against each target's own contents, so a re-run appends
    nothing twice);
 3. rebuilds, for every business-vault table and mart, only the keys touched
-   since that target's mark - each over all of its current rows, so totals
+   at or since the last committed load time - each over all of its current rows, so totals
    stay lifetime totals - and writes a new snapshot (untouched rows are
    carried over, touched rows replaced); a table none of whose raw inputs
    gained a row keeps its current snapshot;
@@ -17,8 +17,8 @@ A *batch* is one or more landing extracts loaded together.  Each batch:
 Because every step is idempotent and the commit comes last, a run that stops
 anywhere can be restarted: it resumes at the first batch not committed.
 
-Independent tables of a step are written concurrently from driver threads;
-Spark schedules their jobs side by side on the cluster.
+Tables are written in four layers; those of one layer only read earlier ones,
+so driver threads submit them together and Spark runs their jobs side by side.
 """
 
 from __future__ import annotations
@@ -45,19 +45,25 @@ from vaultflow.plans.model import (
     build_derived,
     load_raw_table,
 )
-from vaultflow.operators.vault import hash_key_expr
+from vaultflow.operators.vault import hash_key_expr, load_satellite
 from vaultflow.sources.landing import extract_batches, read_landing, ts_lit
-from vaultflow.sources.schemas import FEEDS, LANDING_SCHEMAS
+from vaultflow.sources.schemas import FEEDS, LANDING_SCHEMAS, LANDING_TABLES
 from vaultflow.sources.store import TableStore
 
+#: Landing tables without extracts; staged once, with the first batch.
+LOOKUP_TABLES = tuple(t for t in LANDING_TABLES if t not in FEEDS)
+#: Seller satellite that also stores returns to an earlier address.
+SELLER_VERSIONS = "sat_seller_versions"
+
+
 def stored_schemas(spark: SparkSession) -> dict[str, StructType]:
     """Schemas of the 22 stored tables, derived from the loaders' own output."""
-    empty = {
-        t: stage(spark.createDataFrame([], LANDING_SCHEMAS[t]), t) for t in FEEDS
-    }
+    empty = {t: stage(spark.createDataFrame([], LANDING_SCHEMAS[t]), t, None if t in FEEDS else FLOOR) for t in LANDING_TABLES}
     raw = {name: load_raw_table(name, empty[RAW_SPECS[name].source]) for name in RAW_TABLES}
     derived = build_derived(raw, run_ts=FLOOR)
-    return {**{k: v.schema for k, v in raw.items()}, **{k: v.schema for k, v in derived.items()}}
+    lookups = {t: empty[t] for t in LOOKUP_TABLES}
+    schemas = {name: df.schema for name, df in (raw | derived | lookups).items()}
+    return schemas | {SELLER_VERSIONS: schemas["sat_seller"]}
 
 
 def open_store(spark: SparkSession, root: str) -> TableStore:
@@ -80,32 +86,11 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def _run_graph(tasks: dict[str, tuple[tuple[str, ...], Callable[[], object]]], threads: int) -> None:
-    """Run tasks from driver threads, each once the tasks it depends on have finished.
-
-    ``tasks`` must list every task after its dependencies.  Spark runs the
-    jobs the threads submit side by side.
-    """
-    if threads <= 1:
-        for _, fn in tasks.values():
-            fn()
-        return
-    futures: dict[str, object] = {}
-
-    def after(deps: tuple[str, ...], fn: Callable[[], object]) -> Callable[[], object]:
-        def run():
-            for d in deps:
-                futures[d].result()
-            return fn()
-
-        return run
-
-    # Waiting tasks hold a thread, so give every task one.
-    with ThreadPoolExecutor(max_workers=max(threads, len(tasks))) as pool:
-        for name, (deps, fn) in tasks.items():
-            futures[name] = pool.submit(after(deps, fn))
-        for f in futures.values():
-            f.result()
+def _run_layer(tasks: Sequence[Callable[[], object]], threads: int) -> None:
+    """Run the tasks of one layer from ``threads`` driver threads and wait for all."""
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        for done in [pool.submit(task) for task in tasks]:
+            done.result()
 
 
 @dataclass
@@ -126,33 +111,23 @@ class VaultRun:
         threads: int = 8,
         run_ts: datetime | None = None,
         validate: bool = True,
+        compare: str = "history",
     ):
         self.validate = validate
+        self.compare = compare
         self.store = store
         self.spark = store.spark
         self.record_source = record_source
         self.threads = threads
         self.run_ts = run_ts
 
-    # -- marks -------------------------------------------------------------
-    def marks(self) -> dict[str, datetime]:
-        """High-water marks: raw tables from their load-date partitions, the
-        derived tables from the commit log (every commit brings all of them up
-        to the committed batch)."""
-        marks = {t: self.store.raw_mark(t) or FLOOR for t in RAW_TABLES}
-        _, last = self.store.commit_state()
-        marks.update({t: last or FLOOR for t in DERIVED_TABLES})
-        return marks
-
     # -- one batch ---------------------------------------------------------
     def load(self, staged: dict[str, DataFrame], first_load: datetime, last_load: datetime) -> BatchResult:
         """Load staged feeds whose load dates lie in ``[first_load, last_load]``."""
-        marks = self.marks()
-        for t in RAW_TABLES:
-            if first_load < marks[t]:
-                raise ValueError(
-                    f"load time {first_load} is older than {t}'s high-water mark {marks[t]}"
-                )
+        # Every commit brings all tables up to its batch, so its load time is the mark of them all.
+        mark = self.store.commit_state()[1] or FLOOR
+        if first_load < mark:
+            raise ValueError(f"load time {first_load} is older than the last committed batch {mark}")
         seq = self.store.last_seq() + 1
 
         def raw_task(name: str):
@@ -160,32 +135,31 @@ class VaultRun:
                 source = RAW_SPECS[name].source
                 if source not in staged:
                     return
-                rows = load_raw_table(name, staged[source], self.store.read(name))
+                rows = load_raw_table(name, staged[source], self.store.read(name), self.compare)
                 self.store.append_raw(name, rows)
 
             return run
 
         versions: dict[str, str] = {}
+        for name in LOOKUP_TABLES:
+            if name in staged:
+                versions[name] = self.store.new_version(f"v{seq:06d}")
+                self.store.write_snapshot(name, staged[name], versions[name])
         current: dict[str, DataFrame] = {}
         run_ts = self.run_ts or _now()
 
         def raw(name: str) -> DataFrame:
             return self.store.read(name)
 
-        def since(df: DataFrame, mark: datetime) -> DataFrame:
-            # Rows loaded after the target's mark (the last batch it absorbed).
-            return since_high_water(df, mark)
+        def since(name: str) -> DataFrame:
+            return since_high_water(raw(name), mark)
 
         def upsert(
             name: str, keys: DataFrame, build: Callable[[DataFrame | None], DataFrame]
         ) -> None:
             key = DERIVED_KEYS[name]
             first_build = name not in self.store.current_versions()
-            if not first_build and all(
-                (self.store.raw_mark(t) or FLOOR) <= m[name] for t in raw_inputs[name]
-            ):
-                # No raw row was loaded after this table's mark (read from the
-                # partition folders, no job): nothing is touched, keep the snapshot.
+            if not first_build and keys.isEmpty():
                 current[name] = self.store.read(name)
                 return
             if first_build:
@@ -197,133 +171,107 @@ class VaultRun:
             # Kept for the key check and the write that follows; a lost block is
             # simply recomputed from its lineage.
             delta = delta.persist()
-            # Touched keys that now build no row keep their old row: the vault is
-            # insert-only, so an entity never disappears from a derived table.
-            snapshot = merge_upsert(
-                None if first_build else self.store.read(name), delta, key, validate=self.validate
-            )
             version = self.store.new_version(f"v{seq:06d}")
-            self.store.write_snapshot(name, snapshot, version)
-            delta.unpersist()
+            try:
+                # Touched keys that now build no row keep their old row: the vault is
+                # insert-only, so an entity never disappears from a derived table.
+                snapshot = merge_upsert(
+                    None if first_build else self.store.read(name), delta, key, validate=self.validate
+                )
+                self.store.write_snapshot(name, snapshot, version)
+            finally:
+                delta.unpersist()
             versions[name] = version
             current[name] = self.store.read_version(name, version)
 
-        # Touched keys come from raw-vault rows loaded since a target's mark:
-        # only raw rows carry the time they were loaded.  Derived rows carry
-        # business dates, which a late-arriving parent can leave behind the mark.
-        m = marks
-
-        def item_keys(group: str, mark: datetime) -> DataFrame:
-            lo = raw("link_order_item")
-            changed_items = since(raw("sat_order_item"), mark).select("order_item_hk")
-            return since(lo, mark).select(group).unionByName(
-                lo.join(changed_items, "order_item_hk", "left_semi").select(group)
+        # Touched keys come from raw-vault rows loaded since the mark: only raw
+        # rows carry the time they were loaded.  Derived rows carry business
+        # dates, which a late-arriving parent can leave behind the mark.
+        def union(*frames: DataFrame) -> DataFrame:
+            return reduce(DataFrame.unionByName, frames)
+
+        def item_keys(group: str) -> DataFrame:
+            changed_items = since("sat_order_item").select("order_item_hk")
+            links = raw("link_order_item")
+            return union(
+                since("link_order_item").select(group),
+                links.join(changed_items, "order_item_hk", "left_semi").select(group),
             )
 
-        def order_keys(mark: datetime) -> DataFrame:
-            """Orders whose status or items changed since ``mark``."""
-            return reduce(
-                DataFrame.unionByName,
-                [
-                    since(raw("sat_order"), mark).select("order_hk"),
-                    since(raw("hub_order"), mark).select("order_hk"),
-                    item_keys("order_hk", mark),
-                ],
-            )
+        def status_keys() -> DataFrame:
+            return union(since("sat_order").select("order_hk"), since("hub_order").select("order_hk"))
+
+        def order_keys() -> DataFrame:
+            return union(status_keys(), item_keys("order_hk"))
 
-        def customer_keys(mark: datetime) -> DataFrame:
+        def customer_keys() -> DataFrame:
             """Customers with a new order link, or linked to an order that changed."""
-            loc = raw("link_order_customer")
-            return since(loc, mark).select("customer_hk").unionByName(
-                loc.join(order_keys(mark), "order_hk", "left_semi").select("customer_hk")
+            links = raw("link_order_customer")
+            return union(
+                since("link_order_customer").select("customer_hk"),
+                links.join(order_keys(), "order_hk", "left_semi").select("customer_hk"),
             )
 
-        def entity_keys(group: str, hub: str, sat: str, mark: datetime) -> DataFrame:
-            return reduce(
-                DataFrame.unionByName,
-                [item_keys(group, mark), since(raw(hub), mark).select(group), since(raw(sat), mark).select(group)],
-            )
+        def entity_keys(group: str, hub: str, sat: str) -> DataFrame:
+            return union(item_keys(group), since(hub).select(group), since(sat).select(group))
 
-        def rollup(name: str, group: str, builder):
-            return lambda: upsert(
-                name,
-                item_keys(group, m[name]),
-                lambda k: builder(raw("link_order_item"), raw("sat_order_item"), k),
-            )
+        def rollup(name: str, group: str, builder) -> None:
+            upsert(name, item_keys(group), lambda k: builder(raw("link_order_item"), raw("sat_order_item"), k))
 
-        items = ("link_order_item", "sat_order_item")
-        orders = ("hub_order", "sat_order") + items
-        # Each table starts as soon as every table it reads has been written.
-        tasks: dict[str, tuple[tuple[str, ...], Callable[[], object]]] = {
-            t: ((), raw_task(t)) for t in RAW_TABLES
-        }
-        tasks["bv_order_status"] = (
-            ("hub_order", "sat_order"),
-            lambda: upsert(
-                "bv_order_status",
-                since(raw("sat_order"), m["bv_order_status"]).select("order_hk").unionByName(
-                    since(raw("hub_order"), m["bv_order_status"]).select("order_hk")
+        layers = [
+            [raw_task(t) for t in RAW_TABLES],
+            [
+                lambda: upsert(
+                    "bv_order_status",
+                    status_keys(),
+                    lambda k: business.bv_order_status(raw("hub_order"), raw("sat_order"), k),
                 ),
-                lambda k: business.bv_order_status(raw("hub_order"), raw("sat_order"), k),
-            ),
-        )
-        tasks["bv_order_metrics"] = (items, rollup("bv_order_metrics", "order_hk", business.bv_order_metrics))
-        tasks["bv_product_metrics"] = (items, rollup("bv_product_metrics", "product_hk", business.bv_product_metrics))
-        tasks["bv_seller_metrics"] = (items, rollup("bv_seller_metrics", "seller_hk", business.bv_seller_metrics))
-        tasks["bv_customer_metrics"] = (
-            orders + ("link_order_customer", "bv_order_status", "bv_order_metrics"),
-            lambda: upsert(
-                "bv_customer_metrics",
-                customer_keys(m["bv_customer_metrics"]),
-                lambda k: business.bv_customer_metrics(
-                    raw("link_order_customer"), current["bv_order_status"], current["bv_order_metrics"], k
+                lambda: rollup("bv_order_metrics", "order_hk", business.bv_order_metrics),
+                lambda: rollup("bv_product_metrics", "product_hk", business.bv_product_metrics),
+                lambda: rollup("bv_seller_metrics", "seller_hk", business.bv_seller_metrics),
+            ],
+            [
+                lambda: upsert(
+                    "bv_customer_metrics",
+                    customer_keys(),
+                    lambda k: business.bv_customer_metrics(
+                        raw("link_order_customer"), current["bv_order_status"], current["bv_order_metrics"], k
+                    ),
                 ),
-            ),
-        )
-        tasks["pl_order_analytics"] = (
-            orders + ("bv_order_status", "bv_order_metrics"),
-            lambda: upsert(
-                "pl_order_analytics",
-                order_keys(m["pl_order_analytics"]),
-                lambda k: marts.pl_order_analytics(
-                    current["bv_order_status"], current["bv_order_metrics"], run_ts, k
+                lambda: upsert(
+                    "pl_order_analytics",
+                    order_keys(),
+                    lambda k: marts.pl_order_analytics(
+                        current["bv_order_status"], current["bv_order_metrics"], run_ts, k
+                    ),
                 ),
-            ),
-        )
-        tasks["pl_product_analytics"] = (
-            items + ("hub_product", "sat_product", "bv_product_metrics"),
-            lambda: upsert(
-                "pl_product_analytics",
-                entity_keys("product_hk", "hub_product", "sat_product", m["pl_product_analytics"]),
-                lambda k: marts.pl_product_analytics(
-                    current["bv_product_metrics"], raw("hub_product"), raw("sat_product"), run_ts, k
+                lambda: upsert(
+                    "pl_product_analytics",
+                    entity_keys("product_hk", "hub_product", "sat_product"),
+                    lambda k: marts.pl_product_analytics(
+                        current["bv_product_metrics"], raw("hub_product"), raw("sat_product"), run_ts, k
+                    ),
                 ),
-            ),
-        )
-        tasks["pl_seller_analytics"] = (
-            items + ("hub_seller", "sat_seller", "bv_seller_metrics"),
-            lambda: upsert(
-                "pl_seller_analytics",
-                entity_keys("seller_hk", "hub_seller", "sat_seller", m["pl_seller_analytics"]),
-                lambda k: marts.pl_seller_analytics(
-                    current["bv_seller_metrics"], raw("hub_seller"), raw("sat_seller"), run_ts, k
+                lambda: upsert(
+                    "pl_seller_analytics",
+                    entity_keys("seller_hk", "hub_seller", "sat_seller"),
+                    lambda k: marts.pl_seller_analytics(
+                        current["bv_seller_metrics"], raw("hub_seller"), raw("sat_seller"), run_ts, k
+                    ),
                 ),
-            ),
-        )
-        tasks["pl_customer_analytics"] = (
-            orders + ("link_order_customer", "hub_customer", "bv_customer_metrics"),
-            lambda: upsert(
-                "pl_customer_analytics",
-                customer_keys(m["pl_customer_analytics"]).unionByName(
-                    since(raw("hub_customer"), m["pl_customer_analytics"]).select("customer_hk")
+            ],
+            [
+                lambda: upsert(
+                    "pl_customer_analytics",
+                    union(customer_keys(), since("hub_customer").select("customer_hk")),
+                    lambda k: marts.pl_customer_analytics(
+                        current["bv_customer_metrics"], raw("hub_customer"), run_ts, k
+                    ),
                 ),
-                lambda k: marts.pl_customer_analytics(
-                    current["bv_customer_metrics"], raw("hub_customer"), run_ts, k
-                ),
-            ),
-        )
-        raw_inputs = {name: [d for d in deps if d in RAW_SPECS] for name, (deps, _) in tasks.items()}
-        _run_graph(tasks, self.threads)
+            ],
+        ]
+        for layer in layers:
+            _run_layer(layer, self.threads)
         self.store.commit(seq, last_load, versions, _now())
         return BatchResult(seq, first_load, last_load, versions)
 
@@ -389,6 +337,10 @@ def load_landing(
     for i in range(0, len(pending), size):
         chunk = pending[i : i + size]
         staged = _stage_extracts(spark, landing_dir, prev, chunk[-1], record_source)
+        if prev is None:
+            staged |= {
+                t: stage(read_landing(spark, landing_dir, t), t, chunk[0], record_source) for t in LOOKUP_TABLES
+            }
         result = runner.load(staged, chunk[0], chunk[-1])
         results.append(result)
         if on_batch:
@@ -466,13 +418,22 @@ def compare_tables(
     )
 
 
+def _row_key(name: str) -> list[str]:
+    """The columns that identify a row of a stored table."""
+    if name in DERIVED_KEYS:
+        return [DERIVED_KEYS[name]]
+    hk = RAW_SPECS[name].hk
+    return [hk, "hashdiff", "load_date"] if name.startswith("sat_") else [hk]
+
+
 def changed_rows(
     before: dict[str, DataFrame], after: dict[str, DataFrame], ignore: Sequence[str] = ("pl_load_date",)
 ) -> DataFrame:
     """(table_name, rows_added, rows_changed) between two states of the stored tables.
 
     ``rows_added`` are rows present after but not before; ``rows_changed``
-    are merge keys of upserted tables whose row differs in a kept column.
+    are keys whose row differs in a kept column.  A satellite row is identified
+    by hash key, hashdiff and load date, a hub or link row by its hash key.
     """
     parts = []
     for name in after:
@@ -481,20 +442,19 @@ def changed_rows(
         added = b.exceptAll(a).agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(name).alias("table_name"), F.lit("rows_added").alias("measure"), "n"
         )
-        if name in DERIVED_KEYS:
-            key = DERIVED_KEYS[name]
-            other = [c for c in cols if c != key]
-            same = reduce(
-                lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in other]
-            )
-            changed = (
-                a.alias("a")
-                .join(b.alias("b"), F.col(f"a.{key}") == F.col(f"b.{key}"))
-                .where(~same)
-                .agg(F.count(F.lit(1)).alias("n"))
-                .select(F.lit(name).alias("table_name"), F.lit("rows_changed").alias("measure"), "n")
-            )
-            parts.append(changed)
+        keys = _row_key(name)
+        same = reduce(
+            lambda x, y: x & y,
+            [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols if c not in keys],
+            F.lit(True),
+        )
+        parts.append(
+            a.alias("a")
+            .join(b.alias("b"), reduce(lambda x, y: x & y, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys]))
+            .where(~same)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(name).alias("table_name"), F.lit("rows_changed").alias("measure"), "n")
+        )
         parts.append(added)
     both = reduce(lambda x, y: x.unionByName(y), parts)
     wide = both.groupBy("table_name").pivot("measure", ["rows_added", "rows_changed"]).agg(F.first("n"))
@@ -530,7 +490,9 @@ def load_correction(
     versions and every touched business-vault and mart key is rebuilt.  A
     key that a later extract already changed keeps that later version: its
     corrected rows are dropped, because the newer extract supersedes the old
-    one.  Returns (table_name, rows_added, rows_changed) per stored table.
+    one.  A corrected row counts as new when it differs from the key's newest
+    version, even if it restores an earlier one.  Returns (table_name,
+    rows_added, rows_changed) per stored table.
     """
     spark = store.spark
     sat_of = {"shop_orders": "sat_order", "order_items": "sat_order_item", "order_payments": "sat_order_payment"}
@@ -546,9 +508,16 @@ def load_correction(
         staged[table] = rows
     versions = store.current_versions()
     before = {t: store.read(t) for t in STORED_TABLES}
-    before.update({t: store.read_version(t, v) for t, v in versions.items()})
-    mark = max(store.raw_mark(t) or FLOOR for t in RAW_TABLES)
+    before.update({t: store.read_version(t, v) for t, v in versions.items() if t in DERIVED_TABLES})
+    mark = store.commit_state()[1] or FLOOR
     before.update({t: before[t].where(F.col("load_date") <= ts_lit(mark)) for t in RAW_TABLES})
-    VaultRun(store, record_source).load(staged, load_ts, load_ts)
+    VaultRun(store, record_source, compare="latest").load(staged, load_ts, load_ts)
     store.refresh()
     return changed_rows(before, {t: store.read(t) for t in STORED_TABLES})
+
+
+def load_seller_versions(store: TableStore, staged_sellers: DataFrame) -> DataFrame:
+    """Append sellers' address versions, each compared with the newest one stored; returns the stored table."""
+    rows = load_satellite(staged_sellers, RAW_SPECS["sat_seller"], store.read(SELLER_VERSIONS), compare="latest")
+    store.append_raw(SELLER_VERSIONS, rows)
+    return store.read(SELLER_VERSIONS)

@@ -9,7 +9,7 @@ are what they assume for correct and fast results:
   coalescing, so a hot seller or product does not pin one task and small
   shuffles do not leave thousands of empty tasks.
 * ``spark.checkpoint.dir`` names the shared folder where lineage is cut; it
-  is read from the cluster's settings and only set here when missing.
+  is read from the cluster's settings; only a local session may do without.
 """
 
 from __future__ import annotations
@@ -55,14 +55,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Uses the folder the cluster names (``spark.checkpoint.dir``, or the one
     already set on the context) and makes sure ``DataFrame.checkpoint`` uses
-    it.  Only when neither is set (a local run or a test) is a fresh local
-    folder created and set.
+    it.  A local session without one gets a fresh local folder; on a cluster
+    that would lose data, so it is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     on_context = sc.getCheckpointDir()
     current = configured or on_context
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="vaultflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not on_context:

@@ -29,7 +29,7 @@ from vaultflow.operators.quality import key_value_text, keys_present
 from vaultflow.operators.staging import DEFAULT_SOURCE, stage
 from vaultflow.plans.model import load_raw_table
 from vaultflow.sources.schemas import FEED_KEYS, LANDING_SCHEMAS
-from vaultflow.sources.store import TableStore
+from vaultflow.sources.store import TableStore, read_or_empty
 
 
 def read_feed_stream(
@@ -130,13 +130,11 @@ def monitor_handler(spark: SparkSession, root: str, table: str):
     keys_path, rows_path = f"{root}/keys", f"{root}/rows"
     counts_path, report_path = f"{root}/counts", f"{root}/report"
     key_parts = FEED_KEYS[table]
+    report_schema = "table_name string, extracted_at timestamp_ntz, rows bigint, new_keys bigint, repeat_rows bigint"
     content = [c for c in LANDING_SCHEMAS[table].fieldNames() if c != "extracted_at"]
 
     def read(path: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            return spark.createDataFrame([], schema)
+        return read_or_empty(spark, path, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -147,55 +145,64 @@ def monitor_handler(spark: SparkSession, root: str, table: str):
             .join(read(keys_path, "key_value string, first_seen timestamp_ntz"), "key_value", "left_anti")
         )
         new_keys.write.mode("append").parquet(keys_path)
-        fingerprint = sha256_hex(F.to_json(F.struct(*content)))
+        # Two independent 64-bit hashes of the columns as stored; nulls are told apart by their own flags.
+        values = [*content, *[F.col(c).isNull() for c in content]]
+        fingerprint = F.concat_ws("-", F.xxhash64(*values).cast("string"), F.xxhash64(F.lit(1), *values).cast("string"))
         new_rows = (
             keyed.groupBy(fingerprint.alias("fp"))
             .agg(F.min("extracted_at").alias("first_seen"))
             .join(read(rows_path, "fp string, first_seen timestamp_ntz"), "fp", "left_anti")
         )
         new_rows.write.mode("append").parquet(rows_path)
-        batch.groupBy("extracted_at").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        batch.groupBy("extracted_at").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(keys_present(key_parts)).alias("keyed_rows")
+        ).withColumn(
             "batch_id", F.lit(batch_id)
         ).write.mode("append").parquet(counts_path)
         batch.unpersist()
-        emit(complete_only=True)
+        store_complete()
 
-    def emit(complete_only: bool) -> None:
-        counts = read(counts_path, "extracted_at timestamp_ntz, rows bigint, batch_id bigint")
-        # A replayed micro-batch may have written its counts twice: keep one per batch id.
-        per_extract = (
-            counts.dropDuplicates(["extracted_at", "batch_id"])
-            .groupBy("extracted_at")
-            .agg(F.sum("rows").alias("rows"))
-        )
-        if complete_only:
-            latest = counts.agg(F.max("extracted_at")).first()[0]
-            if latest is None:
-                return
-            per_extract = per_extract.where(F.col("extracted_at") < F.lit(latest))
-        keys = read(keys_path, "key_value string, first_seen timestamp_ntz").groupBy(
-            F.col("first_seen").alias("extracted_at")
-        ).agg(F.count(F.lit(1)).alias("new_keys"))
-        rows = read(rows_path, "fp string, first_seen timestamp_ntz").groupBy(
-            F.col("first_seen").alias("extracted_at")
-        ).agg(F.count(F.lit(1)).alias("new_rows"))
-        done = read(report_path, "table_name string, extracted_at timestamp_ntz, rows bigint, new_keys bigint, repeat_rows bigint")
-        report = (
-            per_extract.join(keys, "extracted_at", "left")
-            .join(rows, "extracted_at", "left")
-            .join(done.select("extracted_at"), "extracted_at", "left_anti")
+    def report(per_extract: DataFrame) -> DataFrame:
+        """The report rows of the extracts in ``per_extract``."""
+
+        def new_in(path: str, column: str, out: str) -> DataFrame:
+            first = read(path, f"{column} string, first_seen timestamp_ntz")
+            return first.groupBy(F.col("first_seen").alias("extracted_at")).agg(F.count(F.lit(1)).alias(out))
+
+        return (
+            per_extract.join(new_in(keys_path, "key_value", "new_keys"), "extracted_at", "left")
+            .join(new_in(rows_path, "fp", "new_rows"), "extracted_at", "left")
             .select(
                 F.lit(table).alias("table_name"),
                 "extracted_at",
                 F.col("rows").cast("bigint").alias("rows"),
                 F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys"),
-                (F.col("rows") - F.coalesce("new_rows", F.lit(0))).cast("bigint").alias("repeat_rows"),
+                (F.col("keyed_rows") - F.coalesce("new_rows", F.lit(0))).cast("bigint").alias("repeat_rows"),
             )
         )
-        report.write.mode("append").parquet(report_path)
 
-    handle.flush = lambda: emit(complete_only=False)
-    handle.report_path = report_path
+    def open_extracts() -> DataFrame:
+        """Row counts of the extracts that the stored report lacks."""
+        counts = read(counts_path, "extracted_at timestamp_ntz, rows bigint, keyed_rows bigint, batch_id bigint")
+        # A replayed micro-batch may have written its counts twice: keep one per batch id.
+        return (
+            counts.dropDuplicates(["extracted_at", "batch_id"])
+            .join(read(report_path, report_schema).select("extracted_at"), "extracted_at", "left_anti")
+            .groupBy("extracted_at")
+            .agg(F.sum("rows").alias("rows"), F.sum("keyed_rows").alias("keyed_rows"))
+        )
+
+    def store_complete() -> None:
+        waiting = open_extracts()
+        latest = waiting.agg(F.max("extracted_at")).first()[0]
+        if latest is not None:
+            report(waiting.where(F.col("extracted_at") < F.lit(latest))).write.mode("append").parquet(report_path)
+
+    def current() -> DataFrame:
+        """The stored report, and the newest extract as far as it has arrived."""
+        return read(report_path, report_schema).unionByName(report(open_extracts()))
+
+    handle.current = current
     return handle
 
 
@@ -205,5 +212,4 @@ def run_extract_monitor(
     """Monitor one feed's stream to its end; return one report row per extract."""
     handler = monitor_handler(spark, root, table)
     _run(stream, handler, checkpoint, f"monitor_{table}")
-    handler.flush()
-    return spark.read.parquet(handler.report_path)
+    return handler.current()
