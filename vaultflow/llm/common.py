@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,16 +47,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def running_total(
-    df: DataFrame, group: str, order: Sequence[str], value: Column, out: str, rows: int, per_task: int = 20_000
+    df: DataFrame, group: str, order: Sequence[str], value: Column, out: str, rows: int
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same ``group`` up to and with this one.
 
     The order within a group is pseudo-random but fixed by the ``order`` columns.  A group of any size
-    is split into hash buckets of about ``per_task`` rows (``rows`` is the size of the frame), which
-    are summed side by side; only one total per bucket is then summed along the group.  ``group`` must
-    not hold nulls.
+    is split into hash buckets that are summed side by side, and then only one total per bucket is summed
+    along the group.  With as many buckets as the root of ``rows``, the size of the frame, neither step
+    has more rows in one place than that.  ``group`` must not hold nulls.
     """
-    buckets = max(1, -(-rows // per_task))
+    buckets = isqrt(rows) + 1
     df = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int")).withColumn("_value", value)
     before = Window.partitionBy("_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     totals = (
