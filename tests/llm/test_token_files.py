@@ -31,8 +31,9 @@ def test_round_trip(documents, tokenizers, tmp_path):
         reader = pa.ipc.open_file(pa.memory_map(f"{tmp_path}/tokens/{file.file}"))
         for i in range(reader.num_record_batches):
             batch = reader.get_batch(i)
-            assert batch.schema.field("ids").type == pa.list_(pa.uint32(), 64)
-            tokens += int(batch.column("mask").flatten().to_numpy(zero_copy_only=True).sum())
+            assert batch.schema.field("ids").type == pa.list_(pa.uint16(), 64)
+            assert len(batch.column("ids").slice(0, 1).flatten().to_numpy(zero_copy_only=True)) == 64
+            tokens += batch.column("mask").flatten().true_count
     assert tokens == sum(len(x) for _, x in encoded)
     empty = token_files.write_token_files(documents((1, "a")).limit(0), path, folder)
     assert token_files.read_documents(empty, folder).count() == 0

@@ -1,8 +1,8 @@
 """Write token identifiers as Arrow files of equal-length sequences, and read them back.
 
 Documents are encoded in order of ``doc_id`` and laid end to end.  Each task writes one Arrow IPC file of
-record batches with two fixed-size-list columns: ``ids`` and ``mask`` (1 for a token, 0 for the filling of the
-file's last sequence).  In such a file sequence ``i`` lies at a fixed place, so a trainer that maps the
+record batches with two fixed-size-list columns: ``ids``, of 16 bits where the vocabulary fits, and ``mask`` (true
+for a token, false for the filling of the file's last sequence).  In such a file sequence ``i`` lies at a fixed place, so a trainer that maps the
 file into memory reads any sequence without a copy.  A second, small file beside it lists the documents:
 ``doc_id``, ``first`` (tokens before it in this file) and ``n_tokens``.
 
@@ -32,20 +32,21 @@ BATCH = 256
 END = 2
 
 
-def _sequences(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _sequences(length: int, vocabulary: int) -> pa.Schema:
+    kind = pa.uint16() if vocabulary <= 1 << 16 else pa.uint32()
+    return pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def _batch(ids: np.ndarray, length: int) -> pa.RecordBatch:
-    """``ids`` as sequences of ``length``, the last one filled up with zeros."""
+def _batch(ids: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
+    """``ids`` as sequences, the last one filled up with zeros."""
+    length, kind = schema.field("ids").type.list_size, schema.field("ids").type.value_type
     full = np.zeros(-(-len(ids) // length) * length, np.uint32)
     full[: len(ids)] = ids
-    mask = (np.arange(len(full)) < len(ids)).astype(np.uint8)
-    lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (full, mask)]
-    return pa.RecordBatch.from_arrays(lists, schema=_sequences(length))
+    columns = pa.array(full).cast(kind), pa.array(np.arange(len(full)) < len(ids))
+    return pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(x, length) for x in columns], schema=schema)
 
 
 def write_token_files(
@@ -64,12 +65,13 @@ def write_token_files(
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         encode, part = encoder(rules).encode, TaskContext.get().partitionId()
+        schema = _sequences(length, encoder(rules).vocabulary)
         name, total, waiting = f"tokens-{part:06d}-{uuid.uuid4().hex}.arrow", 0, b""
         block = 4 * length * BATCH
         with (
             store.open_output_stream(f"{root}/{name}") as out,
             store.open_output_stream(f"{root}/{name}.documents") as out_documents,
-            pa.ipc.new_file(out, _sequences(length)) as sequences,
+            pa.ipc.new_file(out, schema) as sequences,
             pa.ipc.new_file(out_documents, _DOCUMENTS) as documents,
         ):
             for batch in batches:
@@ -80,13 +82,13 @@ def write_token_files(
                     total += len(ids) // 4
                     waiting += ids
                     while len(waiting) >= block:
-                        sequences.write_batch(_batch(np.frombuffer(waiting[:block], "<u4"), length))
+                        sequences.write_batch(_batch(np.frombuffer(waiting[:block], "<u4"), schema))
                         waiting = waiting[block:]
                 if rows:
                     columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
                     documents.write_batch(pa.RecordBatch.from_arrays(columns, schema=_DOCUMENTS))
             if waiting:
-                sequences.write_batch(_batch(np.frombuffer(waiting, "<u4"), length))
+                sequences.write_batch(_batch(np.frombuffer(waiting, "<u4"), schema))
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "n_tokens": [total]})
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -126,7 +128,7 @@ def _documents(sequences: pa.RecordBatchFileReader, documents: pa.RecordBatchFil
             while n:
                 if at == len(held):
                     batch = sequences.get_batch(block)
-                    held, at, block = batch.column("ids").flatten().to_numpy(), 0, block + 1
+                    held, at, block = batch.column("ids").flatten().to_numpy().astype("<u4"), 0, block + 1
                 taken = held[at : at + n]
                 crc, at, n = zlib.crc32(taken, crc), at + len(taken), n - len(taken)
             checks.append(crc)

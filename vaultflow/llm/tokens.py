@@ -27,6 +27,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.vocabulary = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
