@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +12,10 @@ import numpy as np
 #: Words whose identifiers a worker keeps; at this number it starts afresh.
 KEPT_WORDS = 1_000_000
 
+# Letters of plain words: those of ASCII and Latin-1.
+_LETTERS = [chr(x) for x in range(65, 256) if chr(x).isalpha() and chr(x) not in "ªµº"]
+# A plain word, perhaps after a space and before commas or full stops.
+_PLAIN = re.compile(f"( ?)([{''.join(_LETTERS)}]+)([.,]*)")
 _WIDE_GAP = re.compile(r"\s |^ ")
 
 
@@ -19,6 +24,9 @@ class Encoder:
 
     Text is only cut before a single space that follows a non-space.  No token of a tokenizer that splits
     at white space reaches across such a place, so the identifiers equal those of the whole text.
+
+    Normalising and splitting cost more than the model itself.  A plain word is one piece of any text, so it goes
+    to the model directly, each letter in the form that the tokenizer gives it.
     """
 
     def __init__(self, definition: str) -> None:
@@ -28,7 +36,30 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.vocabulary = self._tokenizer.get_vocab_size()
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        self._letters = {ord(x): self._piece(x) for x in _LETTERS}
+        self._gap = self._piece(" a")[: -len(self._piece("a"))]
+
+    def _piece(self, text: str) -> str:
+        """The only piece that the tokenizer makes of ``text`` before the model sees it; empty if there are more."""
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(text) if self._tokenizer.pre_tokenizer else []
+        return pieces[0][0] if len(pieces) == 1 else ""
+
+    def _learn(self, part: str) -> bool:
+        """Add ``part`` to the known words if it is a plain one."""
+        plain = _PLAIN.fullmatch(part)
+        if not plain or not self._letters[97]:
+            return False
+        gap, word, stops = plain.groups()
+        piece = (self._gap if gap else "") + word.translate(self._letters)
+        ids = array("I", [x.id for x in self._model.tokenize(piece)]).tobytes()
+        if stops and stops not in self._known:
+            self._known[stops] = self._encode([stops])[0]
+        self._known[part] = ids + self._known[stops] if stops else ids
+        return True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -48,6 +79,7 @@ class Encoder:
         if len(known) + len(new) > KEPT_WORDS:
             known.clear()
             new = list(dict.fromkeys(parts))
+        new = [x for x in new if not self._learn(x)]
         known.update(zip(new, self._encode(new), strict=True))
         return b"".join([known[x] for x in parts])
 
