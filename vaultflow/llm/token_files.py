@@ -66,7 +66,7 @@ def write_token_files(
         store.create_dir(root, recursive=True)
         encode, part = encoder(rules).encode, TaskContext.get().partitionId()
         schema = _sequences(length, encoder(rules).vocabulary)
-        name, total, waiting = f"tokens-{part:06d}-{uuid.uuid4().hex}.arrow", 0, b""
+        name, total, waiting = f"tokens-{part:06d}-{uuid.uuid4().hex}.arrow", 0, bytearray()
         block = 4 * length * BATCH
         with (
             store.open_output_stream(f"{root}/{name}") as out,
@@ -83,7 +83,7 @@ def write_token_files(
                     waiting += ids
                     while len(waiting) >= block:
                         sequences.write_batch(_batch(np.frombuffer(waiting[:block], "<u4"), schema))
-                        waiting = waiting[block:]
+                        del waiting[:block]
                 if rows:
                     columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
                     documents.write_batch(pa.RecordBatch.from_arrays(columns, schema=_DOCUMENTS))
