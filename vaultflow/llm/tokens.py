@@ -14,9 +14,8 @@ KEPT_WORDS = 1_000_000
 
 # Letters of plain words: those of ASCII and Latin-1.
 _LETTERS = [chr(x) for x in range(65, 256) if chr(x).isalpha() and chr(x) not in "ªµº"]
-# A plain word, perhaps after a space and before commas or full stops.
-_PLAIN = re.compile(f"( ?)([{''.join(_LETTERS)}]+)([.,]*)")
-_WIDE_GAP = re.compile(r"\s |^ ")
+# A plain word, perhaps after a space and before ASCII symbols other than the apostrophe, which forms contractions.
+_PLAIN = re.compile(f"( ?[{''.join(_LETTERS)}]+)([!-&(-/:-@[-`{{-~]*)")
 
 
 class Encoder:
@@ -39,7 +38,9 @@ class Encoder:
         self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
         self._letters = {ord(x): self._piece(x) for x in _LETTERS}
-        self._gap = self._piece(" a")[: -len(self._piece("a"))]
+        self._letters[ord(" ")] = self._piece(" a")[: -len(self._piece("a"))]
+        a, self._line_end, both = self._encode(["a", "\n", "a\na"])
+        self._splits_lines = both == a + self._line_end + a
 
     def _piece(self, text: str) -> str:
         """The only piece that the tokenizer makes of ``text`` before the model sees it; empty if there are more."""
@@ -49,16 +50,26 @@ class Encoder:
         return pieces[0][0] if len(pieces) == 1 else ""
 
     def _learn(self, part: str) -> bool:
-        """Add ``part`` to the known words if it is a plain one."""
+        """Add ``part`` to the known words if it is a plain one, or lines that start and end with plain ones."""
+        known = self._known
         plain = _PLAIN.fullmatch(part)
-        if not plain or not self._letters[97]:
+        if not plain:
+            lines = part.split("\n")
+            if len(lines) == 1 or not self._splits_lines or any(x[:1].isspace() for x in lines[1:]):
+                return False
+            if not all(x in known or (_PLAIN.fullmatch(x) and self._learn(x)) for x in lines):
+                return False
+            known[part] = self._line_end.join([known[x] for x in lines])
+            return True
+        if not self._letters[97]:
             return False
-        gap, word, stops = plain.groups()
-        piece = (self._gap if gap else "") + word.translate(self._letters)
-        ids = array("I", [x.id for x in self._model.tokenize(piece)]).tobytes()
-        if stops and stops not in self._known:
-            self._known[stops] = self._encode([stops])[0]
-        self._known[part] = ids + self._known[stops] if stops else ids
+        word, stops = plain.groups()
+        if word not in known:
+            known[word] = array("I", [x.id for x in self._model.tokenize(word.translate(self._letters))]).tobytes()
+        if stops:
+            if stops not in known:
+                known[stops] = self._encode([stops])[0]
+            known[part] = known[word] + known[stops]
         return True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -66,22 +77,29 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The identifiers of ``text`` as little-endian unsigned 32-bit integers."""
-        if _WIDE_GAP.search(text):
-            parts = re.split(r"(?<=\S)(?= )", text)
-        else:
-            first, *rest = text.split(" ")
-            parts = [first, *[" " + x for x in rest]]
-        known = self._known
+        if not text:
+            return b""
+        first, *rest = text.split(" ")
+        parts, known = [first, *[" " + x for x in rest]], self._known
         try:
             return b"".join([known[x] for x in parts])
         except KeyError:
             new = [x for x in dict.fromkeys(parts) if x not in known]
+        # Parts that are empty or end in white space are never known, so a text with a wide gap always comes here.
+        end = b""
+        if any(not x or x[-1].isspace() for x in new):
+            *parts, last = re.split(r"(?<=\S)(?= )", text)
+            if last[-1].isspace():
+                end = self._encode([last])[0]
+            else:
+                parts.append(last)
+            new = [x for x in dict.fromkeys(parts) if x not in known]
         if len(known) + len(new) > KEPT_WORDS:
             known.clear()
             new = list(dict.fromkeys(parts))
         new = [x for x in new if not self._learn(x)]
         known.update(zip(new, self._encode(new), strict=True))
-        return b"".join([known[x] for x in parts])
+        return b"".join([known[x] for x in parts]) + end
 
 
 @lru_cache(maxsize=2)
