@@ -31,7 +31,7 @@ def test_a_full_refresh_that_stopped_after_one_table_can_be_restarted(spark):
     store.append_raw("hub_seller", pipeline.load_raw_table("hub_seller", staged))
     pipeline.full_refresh(store, folder)
     assert_equals_rebuild(spark, store, folder)
-    assert set(pipeline.LOOKUP_TABLES) <= set(store.current_versions())
+    assert all(store.layers(t) for t in pipeline.LOOKUP_TABLES)
 
 
 def test_a_second_load_at_the_same_load_time_reaches_the_marts(spark):
@@ -69,3 +69,31 @@ def test_seller_versions_compare_with_stored_rows(spark):
         rows = read_landing(spark, write_landing(spark, {"sellers": [address(city, at)]}), "sellers")
         stored = pipeline.load_seller_versions(store, stage(rows, "sellers"))
     assert [r.seller_city for r in stored.orderBy("load_date").collect()] == ["A", "B", "A"]
+
+
+def test_an_upsert_writes_only_touched_keys_and_compaction_changes_no_row(spark):
+    store = new_store(spark)
+    pipeline.load_landing(store, write_landing(spark, BASE))
+    rows = with_rows(shop_orders=[order("o4", "c2", "delivered", 4, d(15), d(20), at=T2)])
+    folder = write_landing(spark, rows)
+    pipeline.load_landing(store, folder)
+    for _ in range(2):
+        report = pipeline.compact_vault(store).collect()
+        assert {(r.rows_lost, r.rows_gained) for r in report} == {(0, 0)} and len(report) == len(pipeline.STORED_TABLES)
+        assert len(store.layers("pl_order_analytics")) == 1
+    assert_equals_rebuild(spark, store, folder)
+    later = write_landing(spark, with_rows(shop_orders=[*rows["shop_orders"][len(BASE["shop_orders"]):], order("o4", "c2", "shipped", 4, None, d(20), at=T3)]))
+    pipeline.load_landing(store, later)
+    _, delta = store.layers("pl_order_analytics")
+    written = spark.read.parquet(store.derived_path("pl_order_analytics", delta))
+    assert [r.order_id for r in written.collect()] == ["o4"]
+    assert_equals_rebuild(spark, store, later)
+
+
+def test_deltas_are_folded_into_a_full_snapshot(spark, monkeypatch):
+    monkeypatch.setattr("vaultflow.sources.store.MAX_DELTAS", 2)
+    store = pipeline.TableStore(spark, tempfile.mkdtemp(prefix="vault-"), {"t": spark.createDataFrame([], "k string, v int").schema}, {"t": "k"})
+    for n in range(1, 6):
+        store.commit(n, T1, {"t": store.write_upsert("t", spark.createDataFrame([("a", n), (f"b{n}", n)], "k string, v int"))}, T1)
+        assert {r.k: r.v for r in store.read("t").collect()} == {"a": n, **{f"b{i}": i for i in range(1, n + 1)}}
+    assert len(store.layers("t")) == 2

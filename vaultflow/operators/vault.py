@@ -109,6 +109,16 @@ def _unpack_first(carried: Sequence[str]) -> list[Column]:
     return [F.col(f"_first.{c}").alias(c) for c in (*carried, *AUDIT)]
 
 
+def unseen(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` aren't among the ``existing`` ones.
+
+    Of the existing keys only those that ``rows`` holds too are moved.  Where ``rows`` is small enough to be
+    broadcast, the existing table is just scanned, however large it is.
+    """
+    seen = existing.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    return rows.join(seen, list(keys), "left_anti")
+
+
 def load_hub(staged: DataFrame, spec: HubSpec, existing: DataFrame | None = None) -> DataFrame:
     """Unseen trimmed business keys with their hash key and first load."""
     rows = require_keys(staged, [spec.key]).select(

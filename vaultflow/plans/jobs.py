@@ -353,18 +353,28 @@ def vault_replay_no_change(spark: SparkSession, landing_dir: str, root: str | No
     store = pipeline.open_store(spark, _root(spark, root, "vault-replay"))
     pipeline.full_refresh(store, landing_dir)
     store.refresh()
-    versions = store.current_versions()
     replay_ts = datetime(2019, 2, 1)
     before = {t: store.read(t) for t in pipeline.STORED_TABLES}
     # Raw tables are append-only: their state before the replay is every row older than it.
     before.update({t: before[t].where(F.col("load_date") < ts_lit(replay_ts)) for t in pipeline.RAW_TABLES})
-    before.update({t: store.read_version(t, v) for t, v in versions.items()})
     pipeline.replay_all(store, landing_dir, replay_ts)
     store.refresh()
     after = {t: store.read(t) for t in pipeline.STORED_TABLES}
     return pipeline.changed_rows(before, after)
 
 
+def vault_compaction(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Compact a vault after several loads, and count rows that the rewrite lost or gained (none).
+
+    With an empty ``root`` the vault is first loaded, seven extracts to a commit.
+    """
+    from vaultflow.plans import pipeline
+
+    store = pipeline.open_store(spark, _root(spark, root, "vault-compaction"))
+    pipeline.load_landing(store, landing_dir, batches_per_commit=7)
+    return pipeline.compact_vault(store)
+
+
 def incremental_equivalence_check(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
     """Build the vault extract by extract and in one go, in separate folders, and compare."""
     from vaultflow.plans import pipeline

@@ -9,10 +9,9 @@ A *batch* is one or more landing extracts loaded together.  Each batch:
    nothing twice);
 3. rebuilds, for every business-vault table and mart, only the keys touched
    at or since the last committed load time - each over all of its current rows, so totals
-   stay lifetime totals - and writes a new snapshot (untouched rows are
-   carried over, touched rows replaced); a table none of whose raw inputs
-   gained a row keeps its current snapshot;
-4. commits all new snapshots with one append to the commit log.
+   stay lifetime totals - and writes just their rows; a table none of whose raw
+   inputs gained a row keeps its current version;
+4. commits all new versions with one append to the commit log.
 
 Because every step is idempotent and the commit comes last, a run that stops
 anywhere can be restarted: it resumes at the first batch not committed.
@@ -34,18 +33,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultflow.operators import business, marts
-from vaultflow.operators.incremental import FLOOR, merge_upsert, since_high_water
+from vaultflow.operators.incremental import FLOOR, check_merge_keys, since_high_water
 from vaultflow.operators.staging import DEFAULT_SOURCE, stage
 from vaultflow.plans.model import (
     DERIVED_KEYS,
-    DERIVED_TABLES,
     RAW_SPECS,
     RAW_TABLES,
     STORED_TABLES,
     build_derived,
     load_raw_table,
 )
-from vaultflow.operators.vault import hash_key_expr, load_satellite
+from vaultflow.operators.vault import SatSpec, hash_key_expr, load_satellite, unseen
 from vaultflow.sources.landing import extract_batches, read_landing, ts_lit
 from vaultflow.sources.schemas import FEEDS, LANDING_SCHEMAS, LANDING_TABLES
 from vaultflow.sources.store import TableStore
@@ -67,7 +65,7 @@ def stored_schemas(spark: SparkSession) -> dict[str, StructType]:
 
 
 def open_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root, stored_schemas(spark))
+    return TableStore(spark, root, stored_schemas(spark), DERIVED_KEYS)
 
 
 def high_water_marks(tables: dict[str, DataFrame]) -> DataFrame:
@@ -93,6 +91,24 @@ def _run_layer(tasks: Sequence[Callable[[], object]], threads: int) -> None:
             done.result()
 
 
+def append_unseen(store: TableStore, name: str, staged: DataFrame, compare: str = "history") -> None:
+    """Append a raw table's unseen keys or versions.
+
+    The batch is kept first, so that Spark knows its size: a batch small enough is sent to the stored keys, which
+    then stay where they are.
+    """
+    stored = store.read(name)
+    if compare == "latest" and isinstance(RAW_SPECS[name], SatSpec):
+        store.append_raw(name, load_raw_table(name, staged, stored, compare))
+        return
+    batch = load_raw_table(name, staged).persist()
+    try:
+        batch.count()
+        store.append_raw(name, unseen(batch, stored, raw_key(name)))
+    finally:
+        batch.unpersist()
+
+
 @dataclass
 class BatchResult:
     seq: int
@@ -135,16 +151,14 @@ class VaultRun:
                 source = RAW_SPECS[name].source
                 if source not in staged:
                     return
-                rows = load_raw_table(name, staged[source], self.store.read(name), self.compare)
-                self.store.append_raw(name, rows)
+                append_unseen(self.store, name, staged[source], self.compare)
 
             return run
 
         versions: dict[str, str] = {}
         for name in LOOKUP_TABLES:
             if name in staged:
-                versions[name] = self.store.new_version(f"v{seq:06d}")
-                self.store.write_snapshot(name, staged[name], versions[name])
+                versions[name] = self.store.write_snapshot(name, staged[name])
         current: dict[str, DataFrame] = {}
         run_ts = self.run_ts or _now()
 
@@ -158,31 +172,24 @@ class VaultRun:
             name: str, keys: DataFrame, build: Callable[[DataFrame | None], DataFrame]
         ) -> None:
             key = DERIVED_KEYS[name]
-            first_build = name not in self.store.current_versions()
+            first_build = not self.store.layers(name)
             if not first_build and keys.isEmpty():
                 current[name] = self.store.read(name)
                 return
-            if first_build:
-                # Never committed: every key is new, so build the table in full
-                # instead of restricting the inputs to an all-keys set.
-                delta = build(None)
-            else:
-                delta = build(keys.select(key).where(F.col(key).isNotNull()).distinct())
+            # A table never committed is built in full instead of restricting its inputs to an all-keys set.
+            changed = build(None if first_build else keys.select(key).where(F.col(key).isNotNull()).distinct())
             # Kept for the key check and the write that follows; a lost block is
             # simply recomputed from its lineage.
-            delta = delta.persist()
-            version = self.store.new_version(f"v{seq:06d}")
+            changed = changed.persist()
             try:
+                if self.validate:
+                    check_merge_keys(changed, key)
                 # Touched keys that now build no row keep their old row: the vault is
                 # insert-only, so an entity never disappears from a derived table.
-                snapshot = merge_upsert(
-                    None if first_build else self.store.read(name), delta, key, validate=self.validate
-                )
-                self.store.write_snapshot(name, snapshot, version)
+                versions[name] = self.store.write_upsert(name, changed)
             finally:
-                delta.unpersist()
-            versions[name] = version
-            current[name] = self.store.read_version(name, version)
+                changed.unpersist()
+            current[name] = self.store.read_with(name, versions[name])
 
         # Touched keys come from raw-vault rows loaded since the mark: only raw
         # rows carry the time they were loaded.  Derived rows carry business
@@ -418,6 +425,11 @@ def compare_tables(
     )
 
 
+def raw_key(name: str) -> list[str]:
+    """The columns by which a raw table knows a row that it has seen."""
+    return [RAW_SPECS[name].hk, *(["hashdiff"] if isinstance(RAW_SPECS[name], SatSpec) else [])]
+
+
 def _row_key(name: str) -> list[str]:
     """The columns that identify a row of a stored table."""
     if name in DERIVED_KEYS:
@@ -506,9 +518,7 @@ def load_correction(
             newer = store.read(sat).where(F.col("load_date") > ts_lit(extract_ts)).select(hk).distinct()
             rows = rows.withColumn(hk, hash_key_expr(spec)).join(newer, hk, "left_anti").drop(hk)
         staged[table] = rows
-    versions = store.current_versions()
     before = {t: store.read(t) for t in STORED_TABLES}
-    before.update({t: store.read_version(t, v) for t, v in versions.items() if t in DERIVED_TABLES})
     mark = store.commit_state()[1] or FLOOR
     before.update({t: before[t].where(F.col("load_date") <= ts_lit(mark)) for t in RAW_TABLES})
     VaultRun(store, record_source, compare="latest").load(staged, load_ts, load_ts)
@@ -521,3 +531,14 @@ def load_seller_versions(store: TableStore, staged_sellers: DataFrame) -> DataFr
     rows = load_satellite(staged_sellers, RAW_SPECS["sat_seller"], store.read(SELLER_VERSIONS), compare="latest")
     store.append_raw(SELLER_VERSIONS, rows)
     return store.read(SELLER_VERSIONS)
+
+
+def compact_vault(store: TableStore) -> DataFrame:
+    """Compact all stored tables and compare each with itself before: (table_name, row_count, rows_lost, rows_gained)."""
+    before = {t: store.read(t) for t in STORED_TABLES}
+    store.compact(STORED_TABLES, _now())
+    after = {t: store.read(t) for t in STORED_TABLES}
+    changes = compare_tables(before, after, ignore=())
+    return row_counts(store).join(changes, "table_name").select(
+        "table_name", "row_count", F.col("only_left").alias("rows_lost"), F.col("only_right").alias("rows_gained")
+    )

@@ -27,7 +27,7 @@ from vaultflow.functions.hashing import sha256_hex, trim_spaces
 from vaultflow.operators import business
 from vaultflow.operators.quality import key_value_text, keys_present
 from vaultflow.operators.staging import DEFAULT_SOURCE, stage
-from vaultflow.plans.model import load_raw_table
+from vaultflow.plans.pipeline import append_unseen
 from vaultflow.sources.schemas import FEED_KEYS, LANDING_SCHEMAS
 from vaultflow.sources.store import TableStore, read_or_empty
 
@@ -70,14 +70,12 @@ def order_status_handler(store: TableStore, record_source: str = DEFAULT_SOURCE)
             staged.unpersist()
             return
         for name in ("hub_order", "sat_order"):
-            store.append_raw(name, load_raw_table(name, staged, store.read(name)))
+            append_unseen(store, name, staged)
         keys = staged.where(F.col("order_id").isNotNull()).select(
             sha256_hex(trim_spaces("order_id")).alias("order_hk")
         ).distinct()
         fresh = business.bv_order_status(store.read("hub_order"), store.read("sat_order"), keys)
-        snapshot = store.read("bv_order_status").join(keys, "order_hk", "left_anti").unionByName(fresh)
-        version = store.new_version(f"s{batch_id:08d}")
-        store.write_snapshot("bv_order_status", snapshot, version)
+        version = store.write_upsert("bv_order_status", fresh)
         store.commit(batch_id + 1, last, {"bv_order_status": version}, _now())
         staged.unpersist()
 
@@ -99,7 +97,7 @@ def item_satellite_handler(store: TableStore, record_source: str = DEFAULT_SOURC
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = stage(batch, "order_items", None, record_source).persist()
         for name in ("link_order_item", "sat_order_item"):
-            store.append_raw(name, load_raw_table(name, staged, store.read(name)))
+            append_unseen(store, name, staged)
         staged.unpersist()
 
     return handle
