@@ -66,10 +66,18 @@ def test_heavy_hitters_guarantees(spark, sf01):
             assert seller not in got
     for seller, est in got.items():
         assert abs(est - exact[seller]) <= 0.001 * total
-    # A small counter budget still keeps the guarantee: force the summaries to cut.
-    small = analytics.approx_seller_heavy_hitters(link.repartition(3), share=0.05, counters=40).collect()
-    for r in small:
-        assert abs(r.estimated_items - exact[r.seller_hk]) <= total / 41 + 1
+
+
+def test_heavy_hitters_among_more_sellers_than_the_sketch_tracks(spark):
+    # Made-up items: four sellers with 4, 5, 6 and 7 percent of them, and 40,000 small ones.
+    size = {"a": 8_000, "b": 10_000, "c": 12_000, "d": 14_000}
+    small = spark.range(156_000).select(F.concat(F.lit("s"), F.col("id") % 40_000).alias("seller_hk"))
+    for seller, n in size.items():
+        small = small.union(spark.range(n).select(F.lit(seller).alias("seller_hk")))
+    found = analytics.approx_seller_heavy_hitters(small.repartition(7), share=0.05).collect()
+    assert {r.seller_hk for r in found} == {"b", "c", "d"}
+    for r in found:
+        assert abs(r.estimated_items - size[r.seller_hk]) <= 0.005 * 200_000
 
 
 def test_distinct_persons_and_quantiles_within_bounds(spark, sf01):

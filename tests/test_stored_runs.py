@@ -77,11 +77,12 @@ def test_an_upsert_writes_only_touched_keys_and_compaction_changes_no_row(spark)
     rows = with_rows(shop_orders=[order("o4", "c2", "delivered", 4, d(15), d(20), at=T2)])
     folder = write_landing(spark, rows)
     pipeline.load_landing(store, folder)
-    for _ in range(2):
-        report = pipeline.compact_vault(store).collect()
-        assert {(r.rows_lost, r.rows_gained) for r in report} == {(0, 0)} and len(report) == len(pipeline.STORED_TABLES)
-        assert len(store.layers("pl_order_analytics")) == 1
-    assert_equals_rebuild(spark, store, folder)
+    report = pipeline.compact_vault(store).collect()
+    assert {(r.rows_lost, r.rows_gained) for r in report} == {(0, 0)} and len(report) == len(pipeline.STORED_TABLES)
+    assert len(store.layers("pl_order_analytics")) == 1
+    done = store.last_seq()
+    store.compact(pipeline.STORED_TABLES, T3)
+    assert store.last_seq() == done
     later = write_landing(spark, with_rows(shop_orders=[*rows["shop_orders"][len(BASE["shop_orders"]):], order("o4", "c2", "shipped", 4, None, d(20), at=T3)]))
     pipeline.load_landing(store, later)
     _, delta = store.layers("pl_order_analytics")

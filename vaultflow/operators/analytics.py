@@ -18,6 +18,7 @@ from vaultflow.functions.classify import LATE, ON_TIME, days_between, micros_bet
 from vaultflow.functions.hashing import sha256_hex, trim_spaces
 from vaultflow.operators.business import current_versions
 from vaultflow.operators.ranking import global_rank, tile_of_rank
+from vaultflow.session import checkpoint_dir
 from vaultflow.sources.landing import ts_lit
 
 EARTH_RADIUS_KM = 6371.0
@@ -287,6 +288,8 @@ def rfm_scores(
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_order_value").cast("decimal(38,2)").alias("monetary"),
     )
+    checkpoint_dir(people.sparkSession)
+    people = people.checkpoint(eager=True)  # counted, sampled and sorted below
     total = people.count()
     uid = F.col("customer_unique_id").asc()
     ranked = global_rank(people, [F.col("recency_days").desc(), uid], "_r")
@@ -355,20 +358,20 @@ def category_revenue(product_mart: DataFrame, translation: DataFrame) -> DataFra
         F.sum("total_product_revenue").cast("decimal(38,2)").alias("product_revenue"),
         F.sum("total_revenue").cast("decimal(38,2)").alias("total_revenue"),
     )
-    # One scalar: the grand total that every share divides by.
-    grand = groups.agg(F.sum("total_revenue").cast("double")).first()[0]
+    # The groups are one row per category spelling, so this window is small.
+    grand = F.nullif(F.sum("total_revenue").over(Window.partitionBy()).cast("double"), F.lit(0.0))
     names = translation.select(
         "product_category_name", F.col("product_category_name_english").alias("english_name")
     )
-    share = (F.col("total_revenue").cast("double") / F.lit(grand)) if grand else F.lit(None)
-    return groups.join(names, "product_category_name", "left").select(
+    shares = groups.withColumn("revenue_share", F.col("total_revenue").cast("double") / grand)
+    return shares.join(names, "product_category_name", "left").select(
         "product_category_name",
         "english_name",
         "products",
         "items_sold",
         "product_revenue",
         "total_revenue",
-        share.cast("double").alias("revenue_share"),
+        "revenue_share",
     )
 
 
@@ -721,55 +724,18 @@ def product_pairs_bought_together(link_order_item: DataFrame, min_orders: int =
 # Heavy hitters
 
 
-def _misra_gries(column: str, k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each Arrow batch is counted exactly (vectorized), merged into the
-    counters, and the counters are cut back to ``k`` by subtracting the
-    (k+1)-th largest count.  Every estimate undercounts by at most
-    (partition rows) / (k + 1).  The last row (key NULL) carries the
-    partition's row count.
-    """
-    import pandas as pd
-
-    def summarize(batches):
-        counters: dict[str, int] = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for key, c in pdf[column].value_counts(dropna=True).items():
-                counters[key] = counters.get(key, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        keys = list(counters) + [None]
-        counts = list(counters.values()) + [rows]
-        yield pd.DataFrame({column: pd.Series(keys, dtype=object), "n": pd.Series(counts, dtype="int64")})
-
-    return summarize
-
-
-def approx_seller_heavy_hitters(
-    link_order_item: DataFrame, share: float = 0.01, counters: int = 2000
-) -> DataFrame:
+def approx_seller_heavy_hitters(link_order_item: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``share`` of all items, in one pass and bounded memory.
 
-    Each task keeps at most ``counters`` Misra-Gries counters; the partition
-    summaries are summed by key.  Estimates undercount by at most N/(counters+1)
-    in total, so reporting estimates >= (share - 1/(counters+1)) * N includes
-    every seller at or above ``share`` and none far below it.
+    A frequent-items sketch tracks ``100 / share`` sellers at most, however many there are.  Its estimates exceed the
+    true counts by less than a tenth of ``share``, so every seller at or above ``share`` is found and none far below it.
     """
-    summary = (
-        link_order_item.select("seller_hk")
-        .mapInPandas(_misra_gries("seller_hk", counters), "seller_hk string, n long")
-        .groupBy("seller_hk")
-        .agg(F.sum("n").alias("n"))
-        .checkpoint(eager=True)
+    most, tracked = int(2 / share), int(100 / share)
+    found = link_order_item.where(F.col("seller_hk").isNotNull()).agg(
+        F.expr(f"approx_top_k(seller_hk, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    total = summary.where(F.col("seller_hk").isNull()).agg(F.sum("n")).first()[0] or 0
-    threshold = (share - 1.0 / (counters + 1)) * total
-    return summary.where(F.col("seller_hk").isNotNull() & (F.col("n") >= F.lit(threshold))).select(
-        "seller_hk", F.col("n").cast("bigint").alias("estimated_items")
+    return found.select("total", F.inline("top")).where(F.col("count") >= share * F.col("total")).select(
+        F.col("item").alias("seller_hk"), F.col("count").cast("bigint").alias("estimated_items")
     )
 
 

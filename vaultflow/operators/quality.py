@@ -105,50 +105,42 @@ def rule_count(rules: dict[str, list[tuple[str, tuple[str, ...]]]] = QUALITY_RUL
     return sum(len(checks) for cols in rules.values() for _, checks in cols)
 
 
-def _table_report(name: str, df: DataFrame, rules: list[tuple[str, tuple[str, ...]]]) -> list[DataFrame]:
-    """Failure counts of one table's rules: one aggregate plus one grouped count per unique rule."""
-    agg_cols, labels = [], []
-    for col, checks in rules:
+def _broken(df: DataFrame, rules: list[tuple[int, str, str]]) -> DataFrame:
+    """(rule, value) for every row and rule (number, column, check) that can count as a failure.
+
+    That is every value of a column that should be unique, and otherwise only the offending ones.
+    """
+    found = []
+    for number, col, check in rules:
         c = F.col(col)
-        if _NN in checks:
-            agg_cols.append(_count_if(c.isNull()).alias(f"n{len(labels)}"))
-            labels.append((col, _NN))
-        if _A in checks:
-            outside = F.when(c.isNotNull() & ~c.isin(*ACCEPTED_VALUES[col]), c)
-            agg_cols.append(F.count_distinct(outside).cast("bigint").alias(f"n{len(labels)}"))
-            labels.append((col, _A))
-    parts = []
-    if agg_cols:
-        stacked = ", ".join(f"'{col}', '{check}', n{i}" for i, (col, check) in enumerate(labels))
-        parts.append(
-            df.agg(*agg_cols)
-            .selectExpr(f"stack({len(labels)}, {stacked}) as (column_name, check_name, failures)")
-            .withColumn("table_name", F.lit(name))
-        )
-    for col, checks in rules:
-        if _U in checks:
-            dup = check_unique(df, col).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-            parts.append(
-                dup.select(
-                    F.lit(col).alias("column_name"),
-                    F.lit(_U).alias("check_name"),
-                    "failures",
-                    F.lit(name).alias("table_name"),
-                )
-            )
-    return parts
+        bad = {_NN: c.isNull(), _U: c.isNotNull(), _A: c.isNotNull() & ~c.isin(*ACCEPTED_VALUES.get(col, ()))}[check]
+        found.append(F.when(bad, F.struct(F.lit(number).alias("rule"), c.cast("string").alias("value"))))
+    return df.select(F.explode(F.filter(F.array(*found), lambda x: x.isNotNull())).alias("x")).select("x.*")
 
 
 def quality_report(
     tables: dict[str, DataFrame],
     rules: dict[str, list[tuple[str, tuple[str, ...]]]] = QUALITY_RULES,
 ) -> DataFrame:
-    """Evaluate every rule in one report: (table_name, column_name, check_name, failures)."""
-    parts = []
-    for name, table_rules in rules.items():
-        parts.extend(_table_report(name, tables[name], table_rules))
-    return _union(parts).select(
-        "table_name", "column_name", "check_name", F.col("failures").cast("bigint").alias("failures")
+    """Evaluate every rule in one report: (table_name, column_name, check_name, failures).
+
+    Each table is read once, and all rules share one grouping by rule and value.
+    """
+    flat = [(t, col, check) for t, columns in rules.items() for col, checks in columns for check in checks]
+    numbered = {t: [(i, col, check) for i, (of, col, check) in enumerate(flat) if of == t] for t in rules}
+    values = _union(_broken(tables[t], own) for t, own in numbered.items()).groupBy("rule", "value").count()
+    spark = values.sparkSession
+    shape = "rule int, table_name string, column_name string, check_name string"
+    listed = spark.createDataFrame([(i, *rule) for i, rule in enumerate(flat)], shape)
+    failures = (
+        F.when(F.col("check_name") == _NN, F.col("count"))
+        .when(F.col("check_name") == _U, (F.col("count") > 1).cast("bigint"))
+        .otherwise(F.col("count").isNotNull().cast("bigint"))
+    )
+    return (
+        listed.join(values, "rule", "left")
+        .groupBy("table_name", "column_name", "check_name")
+        .agg(F.coalesce(F.sum(failures), F.lit(0)).cast("bigint").alias("failures"))
     )
 
 
