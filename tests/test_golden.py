@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultflow.operators.analytics import latest_customer_attributes
-from vaultflow.plans import pipeline
+from vaultflow.plans import DERIVED_TABLES, pipeline
 from vaultflow.plans.jobs import sat_seller_latest_compare
 from vaultflow.plans.replay import LandingVault
 from vaultflow.sources.schemas import LANDING_SCHEMAS, LANDING_TABLES
@@ -238,7 +238,7 @@ def test_stored_runs_replay_restart_and_reject(spark):
     # The lazy definition and the stored tables agree.
     lazy = LandingVault(spark, folder)
     diff = pipeline.compare_tables(
-        {t: store.read(t) for t in pipeline.DERIVED_TABLES}, {t: lazy.table(t) for t in pipeline.DERIVED_TABLES}
+        {t: store.read(t) for t in DERIVED_TABLES}, {t: lazy.table(t) for t in DERIVED_TABLES}
     ).collect()
     assert all(r.only_left == 0 and r.only_right == 0 for r in diff)
 
