@@ -37,7 +37,7 @@ def clean(i):
     return " ".join(f"word{i}x{k}" for k in range(40))
 
 
-def test_hosts_with_mostly_bad_documents_go_and_small_hosts_are_not_condemned(documents):
+def test_documents_that_pass_every_rule_stay_even_at_bad_hosts(documents):
     rows = [(i, clean(i), "good") for i in range(300)]
     rows += [(1000 + i, "too short" if i % 10 else clean(i), "bad") for i in range(200)]
     rows += [(2000, "short", "tiny"), (2001, clean(1), "tiny"), (2002, clean(2), None), (2002, clean(2), None)]
@@ -45,7 +45,17 @@ def test_hosts_with_mostly_bad_documents_go_and_small_hosts_are_not_condemned(do
     kept = quality.keep_good_documents(docs)
     assert kept.columns == docs.columns
     ids = Counter(r.doc_id for r in kept.collect())
-    assert ids == Counter([*range(300), 2001, 2002, 2002])
+    assert ids == Counter([*range(300), *range(1000, 1200, 10), 2001, 2002, 2002])
+
+
+def test_clear_failures_go_at_any_host_and_slight_ones_only_at_bad_hosts(documents):
+    marked = lambda i, n: clean(i) + "#" * n
+    rows = [(i, clean(i), "good") for i in range(300)]
+    rows += [(1000 + i, marked(i, 20 if i % 2 else 0), "bad") for i in range(200)]
+    rows += [(400, marked(400, 5), "good"), (401, marked(401, 7), "good"), (402, clean(402) + "\nsame" * 6, "good")]
+    rows += [(403, " ".join("abcdefghijklmnopqrstuvwxyz"), "good"), (2000, marked(2000, 5), "bad")]
+    kept = {r.doc_id for r in quality.judged_documents(documents(*rows)).where("kept").collect()}
+    assert kept == {*range(300), *range(1000, 1200, 2), 400}
 
 
 def test_an_empty_table_stays_empty(documents):

@@ -5,9 +5,9 @@ Every document is measured against simple rules.  The failures of each rule are
 prior fitted to the hosts themselves, so a host with few documents isn't condemned by one of them.
 The verdicts are joined back:
 
-* a document that is too short or repeats itself too much always goes;
-* where a host fails a rule often (``ENFORCE_RATE``), its documents that fail this rule go;
-* where a host fails a rule mostly (``REJECT_RATE``), all of its documents go.
+* a document that clearly fails a rule goes, whatever its host;
+* a document that fails a rule by little goes where its host fails this rule often (``ENFORCE_RATE``);
+* a document that passes every rule stays, whatever its host.
 
 All of it is DataFrame expressions.  A null text has no words and fails as too short; null sources
 form one host; repeated rows count as often as they occur; an empty table gives an empty result.
@@ -24,7 +24,6 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 ENFORCE_RATE = 0.2
-REJECT_RATE = 0.5
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -38,6 +37,13 @@ RULES = {
 }
 ALWAYS = ("short", "repeats")
 
+#: True for a document that fails the rule clearly: at all, or by half more than the limit.
+CLEAR = {rule: RULES[rule] for rule in ALWAYS} | {
+    "symbols": "20 * n_symbols > 3 * n_words",
+    "odd_words": "3 * word_chars < 4 * n_words OR word_chars > 30 * n_words",
+    "dup_lines": "40 * n_dup_lines > 3 * n_words",
+}
+
 
 def _covered(starts: Column) -> Column:
     """Words covered by windows at the ascending positions ``starts``."""
@@ -105,10 +111,9 @@ def host_rates(measured: DataFrame) -> DataFrame:
 
 
 def judge(measured: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to ``measured`` by its own rules and its host's verdict."""
+    """Add ``base_failed`` and ``kept`` to ``measured`` by its own failures and, for slight ones, its host's rates."""
     rates = hosts.select("host", F.struct(*RULES).alias("_rates"))
-    rate = lambda rule: F.col("_rates")[rule]
-    hit = [(rate(r) > REJECT_RATE) | (F.expr(rule) & (rate(r) > ENFORCE_RATE)) for r, rule in RULES.items()]
+    hit = [F.expr(CLEAR[r]) | (F.expr(rule) & (F.col("_rates")[r] > ENFORCE_RATE)) for r, rule in RULES.items()]
     rejected = hit[0]
     for x in hit[1:]:
         rejected = rejected | x
@@ -116,7 +121,7 @@ def judge(measured: DataFrame, hosts: DataFrame) -> DataFrame:
     return (
         measured.join(rates, F.col("source").eqNullSafe(F.col("host")), "left")
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & ~rejected)
+        .withColumn("kept", ~rejected)
         .drop("host", "_rates")
     )
 
