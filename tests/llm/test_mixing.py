@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from vaultflow.llm import mixing
+from vaultflow.llm import mixing, queries
 
 
 def targets(sizes, weights):
@@ -55,5 +55,17 @@ def test_heavier_weights_at_the_start_come_first(documents):
     assert positions == sorted(positions)
 
 
+def test_every_document_has_its_training_positions(documents, spark, tmp_path):
+    docs = documents(*((i, f"some words {i}", "aab"[i % 3] if i < 900 else "c") for i in range(1000)), (1000, None, "c"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.source_mix(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in got) == list(range(1001))
+    assert all(len(r.positions) * r.size == r.taken for r in got)
+    first = [r.positions[0] for r in got if r.positions]
+    assert first == sorted(first) and 0 <= first[0] < 0.01
+    ordered = mixing.training_order(mixing.repeats(mixing.stored_sizes(docs)))
+    assert sorted((r.doc_id, r.position) for r in ordered.collect()) == sorted((r.doc_id, p) for r in got for p in r.positions)
+
+
 def test_an_empty_table(documents):
     assert mixing.repeats(mixing.stored_sizes(documents((1, "a")).limit(0))).count() == 0

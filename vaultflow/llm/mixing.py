@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultflow.llm.common import running_total, stored, words
@@ -76,14 +76,26 @@ def repeats(rows: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDULE
     return placed.withColumn("copies", F.when(F.col("size") == 0, 0).otherwise(passes + last.cast("long")))
 
 
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Add to ``rows`` (from ``repeats``) ``positions``: when each copy is due, from 0 to 1; empty without copies."""
+
+    def due(copy: Column) -> Column:
+        words_before = (copy - 1) * F.col("source_size") + F.col("upto") - F.col("size") / 2
+        # The share of the source's demand that is due by then, as an area under its line of weights.
+        area = F.least(words_before / F.col("target"), F.lit(1.0)) * (F.col("start") + F.col("finish")) / 2
+        root = F.sqrt(F.col("start") ** 2 + 2 * (F.col("finish") - F.col("start")) * area)
+        return 2 * area / (F.col("start") + root)
+
+    each = F.transform(F.sequence(F.lit(1), F.col("copies").cast("int")), due)
+    return rows.withColumn("positions", F.when(F.col("copies") > 0, each).otherwise(F.array().cast("array<double>")))
+
+
 def training_order(rows: DataFrame) -> DataFrame:
-    """One row per copy that the mix takes (``rows`` from ``repeats``), sorted by ``position`` from 0 to 1."""
-    each = rows.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    words_before = (F.col("copy") - 1) * F.col("source_size") + F.col("upto") - F.col("size") / 2
-    # The share of the source's demand that is due by then, as an area under its line of weights.
-    area = F.least(words_before / F.col("target"), F.lit(1.0)) * (F.col("start") + F.col("finish")) / 2
-    root = F.sqrt(F.col("start") ** 2 + 2 * (F.col("finish") - F.col("start")) * area)
-    due = each.withColumn("position", 2 * area / (F.col("start") + root))
+    """One row per copy that the mix takes (``rows`` from ``repeats``), sorted by ``position`` from 0 to 1.
+
+    ``copy`` numbers a document's copies from 0, and ``positions`` has the positions of all of them.
+    """
+    due = with_positions(rows).select("*", F.posexplode("positions").alias("copy", "position"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["position", "doc_id", "text_hash", "copy"]
     return due.repartitionByRange(parts, *order).sortWithinPartitions(*order)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultflow.llm import licenses, lines, mixing, packing, pages, passages, quality, simhash, token_files, topk
+from vaultflow.llm.common import stored
 from vaultflow.session import scratch_location
 
 
@@ -71,10 +72,14 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes from every document, and its source's size and target."""
-    rows = mixing.stored_sizes(_table(spark, folder, "documents"))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixing.repeats(rows).select("doc_id", "size", "source_size", "target", taken)
+    """How many words the mix takes from every document, its source's size and target, and its positions in training.
+
+    Documents come in the order in which training first meets them, and those that it leaves out at the end.
+    """
+    rows = stored(mixing.repeats(mixing.stored_sizes(_table(spark, folder, "documents"))), "mix")
+    met = mixing.training_order(rows).where("copy = 0").drop("copy", "position")
+    every = met.union(mixing.with_positions(rows.where("copies = 0")))
+    return every.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "positions")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
