@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+import pytest
+
 from tests.test_golden import BASE, T1, T2, T3, d, item, order, rows_by, with_rows, write_landing
 from vaultflow.operators.staging import stage
 from vaultflow.plans import pipeline
@@ -83,7 +85,7 @@ def test_an_upsert_writes_only_touched_keys_and_compaction_changes_no_row(spark)
     done = store.last_seq()
     store.compact(pipeline.STORED_TABLES, T3)
     assert store.last_seq() == done
-    later = write_landing(spark, with_rows(shop_orders=[*rows["shop_orders"][len(BASE["shop_orders"]):], order("o4", "c2", "shipped", 4, None, d(20), at=T3)]))
+    later = write_landing(spark, with_rows(shop_orders=[*rows["shop_orders"][len(BASE["shop_orders"]):], order("o4", "c2", "delivered", 4, d(16), d(20), at=T3)]))
     pipeline.load_landing(store, later)
     _, delta = store.layers("pl_order_analytics")
     written = spark.read.parquet(store.derived_path("pl_order_analytics", delta))
@@ -91,10 +93,26 @@ def test_an_upsert_writes_only_touched_keys_and_compaction_changes_no_row(spark)
     assert_equals_rebuild(spark, store, later)
 
 
-def test_deltas_are_folded_into_a_full_snapshot(spark, monkeypatch):
-    monkeypatch.setattr("vaultflow.sources.store.MAX_DELTAS", 2)
+@pytest.mark.parametrize(("deltas", "share", "layers"), [(2, 99, 2), (99, 0, 1)])
+def test_deltas_are_folded_into_a_full_snapshot(spark, monkeypatch, deltas, share, layers):
+    monkeypatch.setattr("vaultflow.sources.store.MAX_DELTAS", deltas)
+    monkeypatch.setattr("vaultflow.sources.store.MAX_SHARE", share)
     store = pipeline.TableStore(spark, tempfile.mkdtemp(prefix="vault-"), {"t": spark.createDataFrame([], "k string, v int").schema}, {"t": "k"})
     for n in range(1, 6):
         store.commit(n, T1, {"t": store.write_upsert("t", spark.createDataFrame([("a", n), (f"b{n}", n)], "k string, v int"))}, T1)
         assert {r.k: r.v for r in store.read("t").collect()} == {"a": n, **{f"b{i}": i for i in range(1, n + 1)}}
-    assert len(store.layers("t")) == 2
+    assert len(store.layers("t")) == layers
+
+
+def test_rollups_follow_repricings_and_lost_values(spark):
+    """Item totals kept by difference equal a rebuild, also where a group loses its only price."""
+    extracts = [
+        item("o4", 1, "p2", "s1", "20.00", "5.00", at=T2),
+        item("o1", 1, "p1", "s1", "11.00", None, at=T2),
+        item("o4", 1, "p2", "s1", None, "5.00", at=T3),
+        item("o5", 1, "p1", "s2", "7.00", "1.00", at=T3),
+    ]
+    folder = write_landing(spark, with_rows(order_items=extracts))
+    store = new_store(spark)
+    pipeline.load_landing(store, folder)
+    assert_equals_rebuild(spark, store, folder)

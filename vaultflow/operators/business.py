@@ -17,11 +17,15 @@ input partition instead of all of its items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultflow.functions.classify import business_order_status, delivery_performance
 from vaultflow.operators.vault import latest_per_key
+from vaultflow.sources.landing import ts_lit
 
 ORDER_PAYLOAD = (
     "order_status",
@@ -69,16 +73,6 @@ def bv_order_status(
     )
 
 
-def current_items(link_order_item: DataFrame, sat_order_item: DataFrame) -> DataFrame:
-    """Every link item paired with its current satellite version."""
-    current = current_versions(sat_order_item, "order_item_hk").select(
-        "order_item_hk", "price", "freight_value", "load_date", "record_source"
-    )
-    return link_order_item.select("order_item_hk", "order_hk", "product_hk", "seller_hk").join(
-        current, "order_item_hk", "inner"
-    )
-
-
 def item_rollup(
     link_order_item: DataFrame,
     sat_order_item: DataFrame,
@@ -114,6 +108,73 @@ def item_rollup(
     )
 
 
+def item_changes(
+    link_order_item: DataFrame, sat_order_item: DataFrame, loaded: DataFrame, mark: datetime
+) -> DataFrame:
+    """Items with a version loaded after ``mark``: their keys, and their measures ``before`` and ``now``.
+
+    ``loaded`` holds the satellite rows after the mark.  ``before`` is null for an item that is new.
+    """
+    measures = F.struct(
+        "price",
+        "freight_value",
+        (F.col("price") + F.col("freight_value")).alias("total"),
+        "load_date",
+        "record_source",
+    )
+    order = F.struct("load_date", "hashdiff")
+    versions = sat_order_item.join(loaded.select("order_item_hk").distinct(), "order_item_hk", "left_semi")
+    changed = versions.groupBy("order_item_hk").agg(
+        F.max_by(measures, F.when(F.col("load_date") <= ts_lit(mark), order)).alias("before"),
+        F.max_by(measures, order).alias("now"),
+    )
+    links = link_order_item.select("order_item_hk", "order_hk", "product_hk", "seller_hk")
+    return links.join(changed, "order_item_hk")
+
+
+def needs_recount() -> Column:
+    """True for a change that a difference can't express.
+
+    A value that went missing may have been its group's only one, and a replaced record source its greatest.
+    """
+    lost = [F.col(f"before.{c}").isNotNull() & F.col(f"now.{c}").isNull() for c in ("price", "freight_value", "total")]
+    other = F.col("before.record_source") > F.col("now.record_source")
+    return F.coalesce(reduce(lambda a, b: a | b, lost) | other, F.lit(False))
+
+
+def shifted_rollup(stored: DataFrame, changes: DataFrame, group: str) -> DataFrame:
+    """The new rows of an item rollup whose items changed: the stored totals plus each item's difference.
+
+    The work grows with the changed items, however many a product or seller has.  Groups with a change that
+    :func:`needs_recount` are left out.
+    """
+    count_name, *sums = ITEM_MEASURES[group]
+    shifts = []
+    for name, measure in zip(sums, ("price", "freight_value", "total"), strict=True):
+        now, before = (F.coalesce(f"{side}.{measure}", F.lit(0)) for side in ("now", "before"))
+        shifts += [F.sum(now - before).alias(f"_{name}"), F.count(f"now.{measure}").alias(f"_{name}_seen")]
+    moved = changes.groupBy(group).agg(
+        F.count_if(F.col("before").isNull()).alias("_new"),
+        *shifts,
+        F.max("now.load_date").alias("_load_date"),
+        F.max("now.record_source").alias("_record_source"),
+        F.bool_or(needs_recount()).alias("_recount"),
+    )
+
+    def total(name: str) -> Column:
+        shifted = F.coalesce(name, F.lit(0)) + F.col(f"_{name}")
+        return F.when(F.col(name).isNotNull() | (F.col(f"_{name}_seen") > 0), shifted).cast("decimal(22,2)").alias(name)
+
+    touched = stored.join(moved.select(group), group, "left_semi")
+    return moved.where(~F.col("_recount")).join(touched, group, "left").select(
+        group,
+        (F.coalesce(count_name, F.lit(0)) + F.col("_new")).alias(count_name),
+        *[total(name) for name in sums],
+        F.col("_load_date").alias("load_date"),
+        F.greatest("record_source", "_record_source").alias("record_source"),
+    )
+
+
 def bv_order_metrics(link_order_item, sat_order_item, keys=None) -> DataFrame:
     """Per order: items and lifetime sums over current item versions."""
     return item_rollup(link_order_item, sat_order_item, "order_hk", keys)

@@ -26,14 +26,14 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultflow.operators import business, marts
-from vaultflow.operators.incremental import FLOOR, check_merge_keys, since_high_water
+from vaultflow.operators.incremental import FLOOR, check_merge_keys
 from vaultflow.operators.staging import DEFAULT_SOURCE, stage
 from vaultflow.plans.model import (
     DERIVED_KEYS,
@@ -94,19 +94,26 @@ def _run_layer(tasks: Sequence[Callable[[], object]], threads: int) -> None:
 def append_unseen(store: TableStore, name: str, staged: DataFrame, compare: str = "history") -> None:
     """Append a raw table's unseen keys or versions.
 
-    The batch is kept first, so that Spark knows its size: a batch small enough is sent to the stored keys, which
-    then stay where they are.
+    Where Spark knows ``staged`` to be small, its keys are sent to the stored ones, which then stay where they are.
     """
     stored = store.read(name)
     if compare == "latest" and isinstance(RAW_SPECS[name], SatSpec):
-        store.append_raw(name, load_raw_table(name, staged, stored, compare))
-        return
-    batch = load_raw_table(name, staged).persist()
-    try:
-        batch.count()
-        store.append_raw(name, unseen(batch, stored, raw_key(name)))
-    finally:
-        batch.unpersist()
+        rows = load_raw_table(name, staged, stored, compare)
+    elif store.load_folders(name):
+        rows = unseen(load_raw_table(name, staged), stored, raw_key(name))
+    else:
+        rows = load_raw_table(name, staged)
+    store.append_raw(name, rows)
+
+
+def _kept(frames: dict[str, DataFrame], threads: int) -> dict[str, DataFrame]:
+    """The frames that have rows, each read once and kept, so that Spark knows their sizes."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        kept = {name: df.persist() for name, df in frames.items()}
+        counts = dict(zip(kept, pool.map(DataFrame.count, kept.values()), strict=True))
+    for name in [name for name, rows in counts.items() if not rows]:
+        kept.pop(name).unpersist()
+    return kept
 
 
 @dataclass
@@ -137,151 +144,161 @@ class VaultRun:
         self.threads = threads
         self.run_ts = run_ts
 
-    # -- one batch ---------------------------------------------------------
     def load(self, staged: dict[str, DataFrame], first_load: datetime, last_load: datetime) -> BatchResult:
         """Load staged feeds whose load dates lie in ``[first_load, last_load]``."""
-        # Every commit brings all tables up to its batch, so its load time is the mark of them all.
-        mark = self.store.commit_state()[1] or FLOOR
-        if first_load < mark:
+        mark = self.store.commit_state()[1]
+        if mark and first_load < mark:
             raise ValueError(f"load time {first_load} is older than the last committed batch {mark}")
-        seq = self.store.last_seq() + 1
-
-        def raw_task(name: str):
-            def run():
-                source = RAW_SPECS[name].source
-                if source not in staged:
-                    return
-                append_unseen(self.store, name, staged[source], self.compare)
-
-            return run
-
-        versions: dict[str, str] = {}
-        for name in LOOKUP_TABLES:
-            if name in staged:
-                versions[name] = self.store.write_snapshot(name, staged[name])
+        self.append(staged, keep=mark is not None)
+        return self.publish(first_load, last_load, {t: staged[t] for t in LOOKUP_TABLES if t in staged})
+
+    def append(self, staged: dict[str, DataFrame], keep: bool = True) -> None:
+        """Append a batch's unseen rows to the raw tables.
+
+        With ``keep`` each feed is read once and held meanwhile; a first load, which is all rows, isn't worth it.
+        """
+        feeds = {t: df for t, df in staged.items() if t in FEEDS}
+        feeds = _kept(feeds, self.threads) if keep else feeds
+        names = [name for name in RAW_TABLES if RAW_SPECS[name].source in feeds]
+        _run_layer(
+            [partial(append_unseen, self.store, name, feeds[RAW_SPECS[name].source], self.compare) for name in names],
+            self.threads,
+        )
+        if keep:
+            for df in feeds.values():
+                df.unpersist()
+
+    def publish(
+        self, first_load: datetime, last_load: datetime, lookups: dict[str, DataFrame] | None = None
+    ) -> BatchResult:
+        """Bring the derived tables up to the raw rows loaded until ``last_load``, and commit them."""
+        store = self.store
+        # Every commit brings all tables up to its batch, so its load time is the mark of them all.
+        done, mark = store.commit_state()
+        seq, mark = done + 1, mark or FLOOR
+        versions = {name: store.write_snapshot(name, df) for name, df in (lookups or {}).items()}
+
+        # Derived tables show the vault as of this batch.  Later rows may be there already.
+        raw = {name: store.read(name).where(F.col("load_date") <= ts_lit(last_load)) for name in RAW_TABLES}
+        # Touched keys come from raw rows loaded since the mark: only these carry the time they were loaded.  Derived
+        # rows carry business dates, which a late-arriving parent can leave behind the mark.  Rows at the mark itself
+        # are in the derived tables already, unless this batch has the same load time.
+        again = first_load == mark
+        new = {name: store.read_loads(name, mark, last_load, inclusive=again) for name in RAW_TABLES}
         current: dict[str, DataFrame] = {}
         run_ts = self.run_ts or _now()
-
-        def raw(name: str) -> DataFrame:
-            return self.store.read(name)
-
-        def since(name: str) -> DataFrame:
-            return since_high_water(raw(name), mark)
-
-        def upsert(
-            name: str, keys: DataFrame, build: Callable[[DataFrame | None], DataFrame]
-        ) -> None:
-            key = DERIVED_KEYS[name]
-            first_build = not self.store.layers(name)
-            if not first_build and keys.isEmpty():
-                current[name] = self.store.read(name)
+        changes = None
+        if new["sat_order_item"] is not None and seq > 1:
+            changes = business.item_changes(raw["link_order_item"], raw["sat_order_item"], new["sat_order_item"], mark)
+            changes = changes.persist()
+            recount = changes.agg(F.coalesce(F.bool_or(business.needs_recount()), F.lit(False))).first()[0] or again
+
+        def keys(column: str, *frames: DataFrame | None) -> DataFrame | None:
+            """The distinct keys in the frames that exist; None without any."""
+            found = [df.select(column).where(F.col(column).isNotNull()) for df in frames if df is not None]
+            return reduce(DataFrame.unionByName, found).distinct() if found else None
+
+        def upsert(name: str, touched: DataFrame | None, build: Callable[[DataFrame | None], DataFrame]) -> None:
+            first_build = not store.layers(name)
+            if touched is None and not first_build:
+                current[name] = store.read(name)
                 return
-            # A table never committed is built in full instead of restricting its inputs to an all-keys set.
-            changed = build(None if first_build else keys.select(key).where(F.col(key).isNotNull()).distinct())
-            # Kept for the key check and the write that follows; a lost block is
-            # simply recomputed from its lineage.
-            changed = changed.persist()
-            try:
-                if self.validate:
-                    check_merge_keys(changed, key)
-                # Touched keys that now build no row keep their old row: the vault is
-                # insert-only, so an entity never disappears from a derived table.
-                versions[name] = self.store.write_upsert(name, changed)
-            finally:
-                changed.unpersist()
-            current[name] = self.store.read_with(name, versions[name])
-
-        # Touched keys come from raw-vault rows loaded since the mark: only raw
-        # rows carry the time they were loaded.  Derived rows carry business
-        # dates, which a late-arriving parent can leave behind the mark.
-        def union(*frames: DataFrame) -> DataFrame:
-            return reduce(DataFrame.unionByName, frames)
-
-        def item_keys(group: str) -> DataFrame:
-            changed_items = since("sat_order_item").select("order_item_hk")
-            links = raw("link_order_item")
-            return union(
-                since("link_order_item").select(group),
-                links.join(changed_items, "order_item_hk", "left_semi").select(group),
-            )
-
-        def status_keys() -> DataFrame:
-            return union(since("sat_order").select("order_hk"), since("hub_order").select("order_hk"))
-
-        def order_keys() -> DataFrame:
-            return union(status_keys(), item_keys("order_hk"))
-
-        def customer_keys() -> DataFrame:
-            """Customers with a new order link, or linked to an order that changed."""
-            links = raw("link_order_customer")
-            return union(
-                since("link_order_customer").select("customer_hk"),
-                links.join(order_keys(), "order_hk", "left_semi").select("customer_hk"),
-            )
-
-        def entity_keys(group: str, hub: str, sat: str) -> DataFrame:
-            return union(item_keys(group), since(hub).select(group), since(sat).select(group))
-
-        def rollup(name: str, group: str, builder) -> None:
-            upsert(name, item_keys(group), lambda k: builder(raw("link_order_item"), raw("sat_order_item"), k))
-
+            # A table never committed is built in full.  Touched keys that now build no row keep their old one: the
+            # vault is insert-only, so an entity never disappears from a derived table.
+            versions[name] = store.write_upsert(name, build(None if first_build else touched))
+            current[name] = store.read_with(name, versions[name])
+
+        def rollup(name: str, group: str) -> None:
+            def build(touched: DataFrame | None) -> DataFrame:
+                if touched is None or again:
+                    return business.item_rollup(raw["link_order_item"], raw["sat_order_item"], group, touched)
+                shifted = business.shifted_rollup(store.read(name), changes, group)
+                if not recount:
+                    return shifted
+                whole = changes.where(business.needs_recount())
+                return shifted.unionByName(
+                    business.item_rollup(raw["link_order_item"], raw["sat_order_item"], group, whole)
+                )
+
+            upsert(name, keys(group, changes), build)
+
+        def linked(orders: DataFrame | None) -> DataFrame | None:
+            return None if orders is None else raw["link_order_customer"].join(orders, "order_hk", "left_semi")
+
+        status_keys = keys("order_hk", new["sat_order"], new["hub_order"])
+        order_keys = keys("order_hk", status_keys, changes)
+        customer_keys = keys("customer_hk", new["link_order_customer"], linked(order_keys))
         layers = [
-            [raw_task(t) for t in RAW_TABLES],
             [
                 lambda: upsert(
                     "bv_order_status",
-                    status_keys(),
-                    lambda k: business.bv_order_status(raw("hub_order"), raw("sat_order"), k),
+                    status_keys,
+                    lambda k: business.bv_order_status(raw["hub_order"], raw["sat_order"], k),
                 ),
-                lambda: rollup("bv_order_metrics", "order_hk", business.bv_order_metrics),
-                lambda: rollup("bv_product_metrics", "product_hk", business.bv_product_metrics),
-                lambda: rollup("bv_seller_metrics", "seller_hk", business.bv_seller_metrics),
+                lambda: rollup("bv_order_metrics", "order_hk"),
+                lambda: rollup("bv_product_metrics", "product_hk"),
+                lambda: rollup("bv_seller_metrics", "seller_hk"),
             ],
             [
                 lambda: upsert(
                     "bv_customer_metrics",
-                    customer_keys(),
+                    customer_keys,
                     lambda k: business.bv_customer_metrics(
-                        raw("link_order_customer"), current["bv_order_status"], current["bv_order_metrics"], k
+                        raw["link_order_customer"], current["bv_order_status"], current["bv_order_metrics"], k
                     ),
                 ),
                 lambda: upsert(
                     "pl_order_analytics",
-                    order_keys(),
+                    order_keys,
                     lambda k: marts.pl_order_analytics(
                         current["bv_order_status"], current["bv_order_metrics"], run_ts, k
                     ),
                 ),
                 lambda: upsert(
                     "pl_product_analytics",
-                    entity_keys("product_hk", "hub_product", "sat_product"),
+                    keys("product_hk", changes, new["hub_product"], new["sat_product"]),
                     lambda k: marts.pl_product_analytics(
-                        current["bv_product_metrics"], raw("hub_product"), raw("sat_product"), run_ts, k
+                        current["bv_product_metrics"], raw["hub_product"], raw["sat_product"], run_ts, k
                     ),
                 ),
                 lambda: upsert(
                     "pl_seller_analytics",
-                    entity_keys("seller_hk", "hub_seller", "sat_seller"),
+                    keys("seller_hk", changes, new["hub_seller"], new["sat_seller"]),
                     lambda k: marts.pl_seller_analytics(
-                        current["bv_seller_metrics"], raw("hub_seller"), raw("sat_seller"), run_ts, k
+                        current["bv_seller_metrics"], raw["hub_seller"], raw["sat_seller"], run_ts, k
                     ),
                 ),
             ],
             [
                 lambda: upsert(
                     "pl_customer_analytics",
-                    union(customer_keys(), since("hub_customer").select("customer_hk")),
+                    keys("customer_hk", customer_keys, new["hub_customer"]),
                     lambda k: marts.pl_customer_analytics(
-                        current["bv_customer_metrics"], raw("hub_customer"), run_ts, k
+                        current["bv_customer_metrics"], raw["hub_customer"], run_ts, k
                     ),
                 ),
             ],
         ]
         for layer in layers:
             _run_layer(layer, self.threads)
-        self.store.commit(seq, last_load, versions, _now())
+        if changes is not None:
+            changes.unpersist()
+        if self.validate:
+            self._check_keys({name: version for name, version in versions.items() if name in DERIVED_KEYS})
+        store.commit(seq, last_load, versions, _now())
         return BatchResult(seq, first_load, last_load, versions)
 
+    def _check_keys(self, versions: dict[str, str]) -> None:
+        """Refuse to commit rows with a NULL or repeated key, since merging them would lose or double a row."""
+        written = [
+            self.spark.read.schema(self.store.schemas[name])
+            .parquet(self.store.derived_path(name, version))
+            .select(F.lit(name).alias("table_name"), F.col(DERIVED_KEYS[name]).alias("key"))
+            for name, version in versions.items()
+        ]
+        if written:
+            check_merge_keys(reduce(DataFrame.unionByName, written), ["table_name", "key"])
+
 
 # ---------------------------------------------------------------------------
 # Landing-driven runs
@@ -340,19 +357,26 @@ def load_landing(
     done = store.committed_batches()
     prev = done[-1] if done else None
     runner = VaultRun(store, record_source, threads)
+    chunks = [pending[i : i + size] for i in range(0, len(pending), size)]
+    starts = [prev, *[chunk[-1] for chunk in chunks]]
     results = []
-    for i in range(0, len(pending), size):
-        chunk = pending[i : i + size]
-        staged = _stage_extracts(spark, landing_dir, prev, chunk[-1], record_source)
-        if prev is None:
-            staged |= {
-                t: stage(read_landing(spark, landing_dir, t), t, chunk[0], record_source) for t in LOOKUP_TABLES
-            }
-        result = runner.load(staged, chunk[0], chunk[-1])
-        results.append(result)
-        if on_batch:
-            on_batch(result)
-        prev = chunk[-1]
+
+    def append(i: int) -> None:
+        runner.append(_stage_extracts(spark, landing_dir, starts[i], chunks[i][-1], record_source), keep=starts[i] is not None)
+
+    # Derived tables only read raw rows up to their batch, so the next batch's raw rows are appended meanwhile.
+    with ThreadPoolExecutor(max_workers=1) as ahead:
+        appended = ahead.submit(append, 0)
+        for i, chunk in enumerate(chunks):
+            appended.result()
+            if i + 1 < len(chunks):
+                appended = ahead.submit(append, i + 1)
+            first = starts[i] is None
+            lookups = {t: stage(read_landing(spark, landing_dir, t), t, chunk[0], record_source) for t in LOOKUP_TABLES if first}
+            result = runner.publish(chunk[0], chunk[-1], lookups)
+            results.append(result)
+            if on_batch:
+                on_batch(result)
     return results
 
 

@@ -8,6 +8,8 @@ are what they assume for correct and fast results:
 * Adaptive query execution with skew-join splitting and partition
   coalescing, so a hot seller or product does not pin one task and small
   shuffles do not leave thousands of empty tasks.
+* A cache of generated code large enough for all stages of an incremental
+  load, which otherwise compiles them again for every extract.
 * ``spark.checkpoint.dir`` names the shared folder where lineage is cut; it
   is read from the cluster's settings; only a local session may do without.
 """
@@ -25,6 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
