@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultflow.llm import licenses, lines, mixing, packing, pages, passages, quality, simhash, token_files, topk
+from vaultflow.llm import licenses, lines, mixing, packing, pages, passages, quality, setjoin, simhash, token_files, topk
 from vaultflow.llm.common import stored
 from vaultflow.session import scratch_location
 
@@ -85,3 +85,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without later copies of repeated runs of lines."""
     return lines.drop_repeated_lines(_table(spark, folder, "documents")).select("doc.doc_id", "text", "cut_lines")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and which one of each is kept."""
+    return setjoin.similar_documents(_table(spark, folder, "documents"))

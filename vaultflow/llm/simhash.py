@@ -35,7 +35,7 @@ BLOCK = 2048
 _PARTS = [(a, b) for a, b in combinations(range(4), 2)]
 
 
-def _shingle_hashes(text: Column, size: int) -> Column:
+def shingle_hashes(text: Column, size: int) -> Column:
     """XXH64 of every shingle of ``size`` words, repeats included; of all words where there are fewer."""
 
     def of(tokens: Column) -> Column:
@@ -62,7 +62,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``bits``, the fingerprint of ``text`` as a signed long, of every document."""
-    hashes = _shingle_hashes(F.col("text"), shingle)
+    hashes = shingle_hashes(F.col("text"), shingle)
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), hashes.alias("hashes"))
     return rows.mapInArrow(_fingerprints, "doc_id long, text_hash long, bits long")
 
