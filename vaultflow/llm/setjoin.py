@@ -12,7 +12,8 @@ linked texts form groups.  Texts with equal sets count once until the end.
 * **Links.**  The full sets of each family are brought together once and every likely link is decided on them.  A
   family too large for one task is cut into blocks, and each pair of blocks is compared.
 
-Nodes that stay large after ``LEVELS`` branchings become one family as they are, which loses nothing.
+Where half of a large node would stay together on a branch, branching no longer tells its documents apart.  Such a node,
+and one that is still large after ``LEVELS`` branchings, becomes one family as it is, which loses nothing.
 
 Defined cases: a text with fewer words is one shingle; one without words, or null, has none and is linked with nothing.
 A document without an id keeps its row, and takes no part.  Rows that repeat an id are grouped by their own texts.  Texts of
@@ -162,7 +163,7 @@ def likely_links(sets: DataFrame) -> DataFrame:
     found = None
     for level in range(LEVELS + 1):
         # Written first, so that a join can split the rows of a very common shingle.
-        sizes = stored(paths.groupBy("node").agg(F.count("*").alias("members")).where("members > 1"), "node-sizes")
+        sizes = stored(paths.groupBy("node").agg(F.count("*").alias("members"), F.min("set_id").alias("lowest")).where("members > 1"), "node-sizes")
         shared = stored(paths.join(sizes, "node").join(sets.select("set_id", "n_shingles", "signature"), "set_id"), "nodes")
         small = shared.where(F.col("members") <= NODE).select("node", "set_id", "n_shingles", "signature")
         compared = small.repartition("node").sortWithinPartitions("node").mapInArrow(_by_key(_compare_signatures), links)
@@ -170,11 +171,17 @@ def likely_links(sets: DataFrame) -> DataFrame:
         large = shared.where(F.col("members") > NODE)
         if large.isEmpty():
             return found
+        whole = large.select("node")
         if level < LEVELS:
-            tokens = [F.struct(F.lit(k).alias("k"), F.substring("signature", 2 * k + 1, 2).alias("token")) for k in range(TREES + level * BRANCHES, TREES + (level + 1) * BRANCHES)]
-            paths = large.select("set_id", "node", F.explode(F.array(*tokens)).alias("x")).select("set_id", F.xxhash64("node", "x.k", "x.token").alias("node"))
-    lowest = stored(large.groupBy("node").agg(F.min("set_id").alias("b")), "lowest")
-    return found.union(large.join(lowest, "node").select(F.col("set_id").alias("a"), "b"))
+            first = TREES + level * BRANCHES
+            tokens = [F.struct(F.lit(k).alias("k"), F.substring("signature", 2 * k + 1, 2).alias("token")) for k in range(first, first + BRANCHES)]
+            ahead = large.select("set_id", "node", "members", F.explode(F.array(*tokens)).alias("x"))
+            ahead = stored(ahead.select("set_id", "node", "members", F.xxhash64("node", "x.k", "x.token").alias("next")), "branches")
+            together = ahead.groupBy("node", "members", "next").agg(F.count("*").alias("n")).where("2 * n >= members")
+            whole = stored(together.select("node").distinct(), "whole-nodes")
+            paths = ahead.join(whole, "node", "left_anti").select("set_id", F.col("next").alias("node"))
+        found = found.union(large.join(whole.distinct(), "node", "left_semi").select(F.col("set_id").alias("a"), F.col("lowest").alias("b")))
+    return found
 
 
 def _with_roots(nodes: DataFrame) -> DataFrame:
@@ -195,7 +202,7 @@ def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     rows = (
-        texts.join(placed, ["doc_id", "text_hash"])
+        texts.join(placed.hint("merge"), ["doc_id", "text_hash"])  # one way at every size, so that costs stay in proportion
         .select("set_id", "root", own.alias("own"), "blocks", shingle_hashes(F.col("text"), SHINGLE).alias("shingles"))
         .select("set_id", "root", "own", other.alias("other"), "shingles")
         .select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "set_id", "shingles")
