@@ -513,3 +513,53 @@ def corrected_extract_backfill(
         for t in ("shop_orders", "order_items", "order_payments")
     }
     return pipeline.load_correction(store, corrected, datetime.fromisoformat(extract), datetime.fromisoformat(load_time))
+
+
+def _corrected(spark: SparkSession, landing_dir: str, tables: tuple[str, ...], extract: str) -> dict[str, DataFrame]:
+    """The corrected copies of a faulty extract, ``<table>_corrected`` in the landing folder, stamped as that extract."""
+    return {
+        t: spark.read.parquet(landing_path(landing_dir, f"{t}_corrected")).withColumn("extracted_at", ts_lit(extract))
+        for t in tables
+    }
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table and read it back."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def sales_fact_as_sold(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Write the fact table of all order items with customer, product and seller as they were at the sale."""
+    from vaultflow.operators import business, history
+
+    v = _vault(spark, landing_dir)
+    facts = history.sales_as_sold(
+        v.table("link_order_item"),
+        v.table("link_order_customer"),
+        business.current_versions(v.table("sat_order_item"), "order_item_hk"),
+        v.table("bv_order_status"),
+        v.table("sat_customer"),
+        v.table("sat_product"),
+        v.table("sat_seller"),
+    )
+    return _written(facts, f"{_root(spark, root, 'sales')}/sales_fact_as_sold")
+
+
+def link_end_dates(
+    spark: SparkSession, landing_dir: str, extract: str = "2018-01-01 03:00:00", root: str | None = None
+) -> DataFrame:
+    """Write when each order-customer and order-item link held, with the corrected copy of ``extract`` in its place."""
+    from vaultflow.operators import history
+    from vaultflow.plans.model import RAW_SPECS
+
+    v = _vault(spark, landing_dir)
+    corrected = _corrected(spark, landing_dir, ("shop_orders", "order_items"), extract)
+    periods = [
+        history.link_periods(v.staged(feed), stage(corrected[feed], feed), extract, RAW_SPECS[f"link_{name}"], owner, name)
+        for name, feed, owner in (
+            ("order_customer", "shop_orders", ("order_id",)),
+            ("order_item", "order_items", ("order_id", "order_item_id")),
+        )
+    ]
+    return _written(periods[0].unionByName(periods[1]), f"{_root(spark, root, 'links')}/link_periods")
