@@ -45,16 +45,44 @@ def test_a_second_load_at_the_same_load_time_reaches_the_marts(spark):
     assert_equals_rebuild(spark, store, folder)
 
 
-def test_a_correction_can_restore_an_earlier_value(spark):
-    rows = with_rows(shop_orders=[order("o4", "c2", "delivered", 4, d(15), d(20), at=T2)])
+def test_a_correction_replaces_the_rows_of_its_extract(spark):
+    """A corrected seller counts once, an order sent by mistake goes, and later extracts stay the newest."""
+    sent = {
+        "shop_orders": [order("o7", "c1", "shipped", 7, None, d(20), at=T2), order("o4", "c2", "delivered", 4, d(15), d(20), at=T2)],
+        "order_items": [item("o7", 1, "p1", "s1", "9.00", "1.00", at=T2), item("o4", 1, "p2", "s1", "20.00", "5.00", at=T2), item("o1", 1, "p1", "s1", "99.00", "9.00", at=T3)],
+    }
+    fixed = {
+        "shop_orders": [order("o4", "c2", "shipped", 4, None, d(20), at=T2)],
+        "order_items": [item("o4", 1, "p2", "s2", "21.00", "5.00", at=T2), item("o1", 1, "p1", "s1", "97.00", "7.00", at=T2)],
+    }
+    folder = write_landing(spark, with_rows(**sent))
+    store = new_store(spark)
+    pipeline.full_refresh(store, folder)
+    copies = write_landing(spark, fixed)
+    corrected = {t: read_landing(spark, copies, t) for t in fixed}
+    changes = {r.table_name: r for r in pipeline.load_correction(store, folder, corrected, T2).collect()}
+    assert (changes["hub_order"].rows_added, changes["pl_order_analytics"].rows_changed) == (0, 1)
+    orders = rows_by(store.read("pl_order_analytics"), "order_id", ["order_status", "item_count"])
+    assert "o7" not in orders and orders["o4"] == ("shipped", 1)
+    late = {t: [x for x in rows if x[-1] == T3] for t, rows in sent.items()}
+    truth = write_landing(spark, with_rows(**{t: late[t] + fixed[t] for t in sent}))
+    assert_equals_rebuild(spark, store, truth)
+
+
+def test_an_extract_can_be_rolled_back_and_stays_away(spark):
+    bad = with_rows(
+        shop_orders=[order("o7", "c1", "shipped", 7, None, d(20), at=T2), order("o4", "c2", "delivered", 4, d(15), d(20), at=T2)],
+        order_items=[item("o4", 1, "p1", "s1", "20.00", "5.00", at=T2), item("o4", 1, "p1", "s1", "20.00", "5.00", at=T3)],
+    )
+    folder = write_landing(spark, bad)
     store = new_store(spark)
-    pipeline.load_landing(store, write_landing(spark, rows))
-    back = order("o4", "c2", "shipped", 4, None, d(20), at=T2)
-    corrected = read_landing(spark, write_landing(spark, {"shop_orders": [back]}), "shop_orders")
-    changes = {r.table_name: r for r in pipeline.load_correction(store, {"shop_orders": corrected}, T2, datetime(2018, 6, 1)).collect()}
-    assert rows_by(store.read("pl_order_analytics"), "order_id", ["order_status"])["o4"] == ("shipped",)
-    assert (changes["sat_order"].rows_added, changes["pl_order_analytics"].rows_changed) == (1, 1)
-    assert changes["hub_order"].rows_changed == 0
+    pipeline.full_refresh(store, folder)
+    report = {r.table_name: tuple(r)[1:] for r in pipeline.roll_back_extract(store, folder, T2).collect()}
+    assert report["hub_order"] == (6, 1, 0) and report["sat_order"] == (6, 2, 0)
+    assert report["sat_order_item"] == (5, 0, 1)  # a later extract sent the item again
+    good = {t: [x for x in rows if x[-1] != T2] for t, rows in bad.items()}
+    pipeline.load_landing(store, folder)
+    assert_equals_rebuild(spark, store, write_landing(spark, good))
 
 
 def test_changed_rows_sees_a_changed_raw_row(spark):

@@ -490,17 +490,12 @@ def order_lead_times(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def corrected_extract_backfill(
-    spark: SparkSession,
-    landing_dir: str,
-    extract: str = "2018-01-01 03:00:00",
-    load_time: str = "2019-02-01 00:00:00",
-    root: str | None = None,
+    spark: SparkSession, landing_dir: str, extract: str = "2018-01-01 03:00:00", root: str | None = None
 ) -> DataFrame:
-    """Load the corrected copy of a faulty extract and report what changed per stored table.
+    """Put the corrected copy of a faulty extract in its place, and report what changed per stored table.
 
-    ``<table>_corrected`` in the landing folder is the complete copy of the extract for orders, items and
-    payments.  Corrected rows become the newest versions unless a later extract changed their key.  The vault
-    is insert-only, so rows that the copy leaves out stay as history.
+    ``<table>_corrected`` in the landing folder is the complete copy of the extract for orders, items and payments.
+    Rows sent by mistake go, and corrected ones count as if sent at first, so later extracts still supersede them.
     """
     from datetime import datetime
 
@@ -508,11 +503,21 @@ def corrected_extract_backfill(
 
     store = pipeline.open_store(spark, _root(spark, root, "vault-backfill"))
     pipeline.full_refresh(store, landing_dir)
-    corrected = {
-        t: spark.read.parquet(landing_path(landing_dir, f"{t}_corrected")).withColumn("extracted_at", ts_lit(extract))
-        for t in ("shop_orders", "order_items", "order_payments")
-    }
-    return pipeline.load_correction(store, corrected, datetime.fromisoformat(extract), datetime.fromisoformat(load_time))
+    corrected = _corrected(spark, landing_dir, ("shop_orders", "order_items", "order_payments"), extract)
+    return pipeline.load_correction(store, landing_dir, corrected, datetime.fromisoformat(extract))
+
+
+def vault_extract_rollback(
+    spark: SparkSession, landing_dir: str, extract: str = "2018-01-01 03:00:00", root: str | None = None
+) -> DataFrame:
+    """Undo one extract after all were loaded, and count the rows that went or changed per stored table."""
+    from datetime import datetime
+
+    from vaultflow.plans import pipeline
+
+    store = pipeline.open_store(spark, _root(spark, root, "vault-rollback"))
+    pipeline.full_refresh(store, landing_dir)
+    return pipeline.roll_back_extract(store, landing_dir, datetime.fromisoformat(extract))
 
 
 def _corrected(spark: SparkSession, landing_dir: str, tables: tuple[str, ...], extract: str) -> dict[str, DataFrame]:

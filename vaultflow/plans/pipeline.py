@@ -37,13 +37,14 @@ from vaultflow.operators.incremental import FLOOR, check_merge_keys
 from vaultflow.operators.staging import DEFAULT_SOURCE, stage
 from vaultflow.plans.model import (
     DERIVED_KEYS,
+    DERIVED_TABLES,
     RAW_SPECS,
     RAW_TABLES,
     STORED_TABLES,
     build_derived,
     load_raw_table,
 )
-from vaultflow.operators.vault import SatSpec, hash_key_expr, load_satellite, unseen
+from vaultflow.operators.vault import SatSpec, load_satellite, unseen
 from vaultflow.sources.landing import extract_batches, read_landing, ts_lit
 from vaultflow.sources.schemas import FEEDS, LANDING_SCHEMAS, LANDING_TABLES
 from vaultflow.sources.store import TableStore
@@ -512,44 +513,75 @@ def replay_all(
     return VaultRun(store, record_source).load(staged, load_ts, load_ts)
 
 
-def load_correction(
+def replace_extract(
     store: TableStore,
-    corrected: dict[str, DataFrame],
+    landing_dir: str,
     extract_ts: datetime,
-    load_ts: datetime,
-    record_source: str = "CORRECTION",
-) -> DataFrame:
-    """Load a corrected copy of the extract ``extract_ts`` and carry it through the vault.
-
-    The vault is insert-only, so a correction arrives as a new batch stamped
-    ``load_ts``: its differing payloads become the current satellite
-    versions and every touched business-vault and mart key is rebuilt.  A
-    key that a later extract already changed keeps that later version: its
-    corrected rows are dropped, because the newer extract supersedes the old
-    one.  A corrected row counts as new when it differs from the key's newest
-    version, even if it restores an earlier one.  Returns (table_name,
-    rows_added, rows_changed) per stored table.
+    corrected: dict[str, DataFrame],
+    record_source: str = DEFAULT_SOURCE,
+) -> None:
+    """Make the stored tables what they would be had the extract ``extract_ts`` held other rows.
+
+    ``corrected`` maps each feed to replace to its rows for that extract; an empty frame takes the extract's rows
+    away.  Only keys that the old or the new rows name can change: their raw rows are derived again from all landing
+    extracts loaded so far, and all other rows stay.  Derived tables are built again in full.  Every table is written beside its current version, and one commit
+    switches to all of them, so a stop midway changes nothing.  Repeating the call changes no row.
     """
-    spark = store.spark
-    sat_of = {"shop_orders": "sat_order", "order_items": "sat_order_item", "order_payments": "sat_order_payment"}
-    staged = {}
-    for table, df in corrected.items():
-        rows = stage(df, table, load_ts, record_source)
-        sat = sat_of.get(table)
-        if sat is not None:
-            spec = RAW_SPECS[sat]
-            hk = spec.hk
-            newer = store.read(sat).where(F.col("load_date") > ts_lit(extract_ts)).select(hk).distinct()
-            rows = rows.withColumn(hk, hash_key_expr(spec)).join(newer, hk, "left_anti").drop(hk)
-        staged[table] = rows
+    seq, last = store.commit_state()
+    faulty = F.col("extracted_at") == ts_lit(extract_ts)
+    replaced, feeds = {}, {}
+    for table, rows in corrected.items():
+        sent = read_landing(store.spark, landing_dir, table).where(F.col("extracted_at") <= ts_lit(last))
+        rows = rows.select(*sent.columns)
+        replaced[table] = stage(sent.where(faulty).unionByName(rows), table, None, record_source)
+        feeds[table] = stage(sent.where(~faulty).unionByName(rows), table, None, record_source)
+
+    def rewrite(name: str) -> tuple[str, str]:
+        spec = RAW_SPECS[name]
+        touched = load_raw_table(name, replaced[spec.source]).select(spec.hk).distinct()
+        again = load_raw_table(name, feeds[spec.source]).join(touched, spec.hk, "left_semi")
+        kept = store.read(name).join(touched, spec.hk, "left_anti")
+        return name, store.write_compacted(name, kept.unionByName(again))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        versions = dict(pool.map(rewrite, [name for name in RAW_TABLES if RAW_SPECS[name].source in corrected]))
+    raw = {name: store.read_compacted(name, versions[name]) if name in versions else store.read(name) for name in RAW_TABLES}
+    built = build_derived(raw, _now())
+    versions |= {name: store.write_snapshot(name, built[name]) for name in DERIVED_TABLES}
+    store.commit(seq + 1, last, versions, _now())
+
+
+def load_correction(
+    store: TableStore, landing_dir: str, corrected: dict[str, DataFrame], extract_ts: datetime
+) -> DataFrame:
+    """Load a corrected copy of an extract in its place: (table_name, rows_added, rows_changed) per stored table."""
     before = {t: store.read(t) for t in STORED_TABLES}
-    mark = store.commit_state()[1] or FLOOR
-    before.update({t: before[t].where(F.col("load_date") <= ts_lit(mark)) for t in RAW_TABLES})
-    VaultRun(store, record_source, compare="latest").load(staged, load_ts, load_ts)
-    store.refresh()
+    replace_extract(store, landing_dir, extract_ts, corrected)
     return changed_rows(before, {t: store.read(t) for t in STORED_TABLES})
 
 
+def roll_back_extract(store: TableStore, landing_dir: str, extract_ts: datetime) -> DataFrame:
+    """Undo an extract in all feeds: (table_name, row_count, rows_removed, rows_changed) per stored table."""
+    before = {t: store.read(t) for t in STORED_TABLES}
+    nothing = {t: store.spark.createDataFrame([], LANDING_SCHEMAS[t]) for t in FEEDS}
+    replace_extract(store, landing_dir, extract_ts, nothing)
+    parts = []
+    for name in STORED_TABLES:
+        keys = [DERIVED_KEYS[name]] if name in DERIVED_KEYS else raw_key(name)
+        other = [c for c in before[name].columns if c not in (*keys, "pl_load_date")]
+        rows = lambda df, side: df.select(*keys, F.struct(*other).alias(side))
+        both = rows(before[name], "old").join(rows(store.read(name), "new"), keys, "full")
+        there = F.col("new").isNotNull()
+        parts.append(
+            both.agg(
+                F.count_if(there).alias("row_count"),
+                F.count_if(~there).alias("rows_removed"),
+                F.count_if(there & ~F.col("old").eqNullSafe(F.col("new"))).alias("rows_changed"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_seller_versions(store: TableStore, staged_sellers: DataFrame) -> DataFrame:
     """Append sellers' address versions, each compared with the newest one stored; returns the stored table."""
     rows = load_satellite(staged_sellers, RAW_SPECS["sat_seller"], store.read(SELLER_VERSIONS), compare="latest")
