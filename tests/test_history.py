@@ -46,3 +46,34 @@ def test_link_periods_end_return_and_withdraw(spark):
     assert [(r.valid_from, r.valid_to) for r in found if r.link == "order_customer"] == [(T1, None)]
     returned = [r.link_hk for r in found if r.link == "order_item" and r.valid_from in (T1, T3)]
     assert len(returned) == 2 and len(set(returned)) == 1
+
+
+def test_order_mart_changes_lead_from_each_mart_to_the_next(spark):
+    folder = write_landing(
+        spark,
+        with_rows(
+            shop_orders=[
+                order("o1", "c1", "delivered", 1, datetime(2018, 1, 10), datetime(2018, 1, 10), at=T2),  # sent again, no change
+                order("o4", "c2", "delivered", 4, datetime(2018, 1, 9), datetime(2018, 1, 20), at=T2),
+                order("o4", "c2", "canceled", 4, None, datetime(2018, 1, 20), at=T2),
+                order("o9", "c2", "created", 4, None, None, at=T3),
+            ],
+            order_items=[
+                item("o2", 1, "p1", "s1", "90.00", None, at=T2),  # a new price, and no freight
+                item("o2", 2, "p1", "s1", "5.00", "1.00", at=T3),
+                item("o9", 1, "p1", "s1", "7.00", "1.00", at=T2),  # before its order
+                item("o3", 1, "p2", "s1", "30.00", "0.00", at=T3),
+            ],
+        ),
+    )
+    changes = jobs.order_mart_changes(spark, folder, root=tempfile.mkdtemp(prefix="changes-")).collect()
+    columns = [c for c in changes[0].__fields__ if c not in ("changed_at", "change")]
+    mart = {}
+    for at in (T1, T2, T3):
+        now = [r for r in changes if r.changed_at == at]
+        assert all((r.change == "update") == (r.order_id in mart) for r in now)
+        new = {r.order_id: tuple(r[c] for c in columns) for r in now}
+        assert not any(mart.get(k) == row for k, row in new.items()) and len(new) == len(now)
+        mart |= new
+        assert mart == {r.order_id: tuple(r[c] for c in columns) for r in jobs.order_mart_as_of(spark, folder, str(at)).collect()}
+    assert sorted((r.order_id, r.changed_at) for r in changes if r.changed_at > T1) == [("o2", T2), ("o2", T3), ("o4", T2), ("o9", T3)]

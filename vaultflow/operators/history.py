@@ -1,4 +1,4 @@
-"""What was true when: as-of joins over stored versions, and the periods in which links held."""
+"""What was true when: as-of joins over stored versions, the periods in which links held, and changes of the order mart."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultflow.functions.classify import business_order_status, delivery_performance, safe_ratio
 from vaultflow.functions.hashing import as_text, composite_key, trim_spaces
+from vaultflow.operators import business
 from vaultflow.operators.vault import LinkSpec, require_keys
 from vaultflow.sources.landing import ts_lit
 
@@ -98,3 +100,60 @@ def link_periods(feed: DataFrame, corrected: DataFrame, extract: str, spec: Link
     earliest = rows.groupBy("link_hk").agg(F.min("load_date").alias("valid_from"))
     never = earliest.join(held, "link_hk", "left_anti").withColumn("valid_to", F.col("valid_from"))
     return held.unionByName(never).select(F.lit(name).alias("link"), "link_hk", "valid_from", "valid_to")
+
+
+def order_mart_changes(
+    hub_order: DataFrame, sat_order: DataFrame, link_order_item: DataFrame, sat_order_item: DataFrame
+) -> DataFrame:
+    """Every change of the order mart: an order's row after each load that made or changed it.
+
+    An order's row can only change when a version of it or of its items is loaded.  So the mart isn't built again
+    for each load: items give the differences they made to the totals, and a running total per order gives the rest.
+    """
+    last = lambda *columns: F.max_by(F.struct(*columns), "hashdiff")
+    orders = sat_order.groupBy("order_hk", "load_date").agg(last(*business.ORDER_PAYLOAD, "load_date").alias("order"))
+    value = {"product": F.col("price"), "freight": F.col("freight_value"), "order": F.col("price") + F.col("freight_value")}
+    names = [f"total_{name}_value" for name in value]
+    totals = [F.coalesce(v, F.lit(0)).alias(name) for name, v in zip(names, value.values(), strict=True)]
+    loads = sat_order_item.groupBy("order_item_hk", "load_date").agg(last(*totals).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("order_item_hk").orderBy("load_date"))
+    change = lambda c: (F.col(f"now.{c}") - F.coalesce(F.col(f"before.{c}"), F.lit(0))).cast("decimal(22,2)")
+    items = (
+        loads.withColumn("before", before)
+        .join(link_order_item.select("order_item_hk", "order_hk"), "order_item_hk")
+        .groupBy("order_hk", "load_date")
+        .agg(F.count_if(F.col("before").isNull()).alias("item_count"), *[F.sum(change(c)).alias(c) for c in names])
+    )
+    so_far = Window.partitionBy("order_hk").orderBy("load_date")
+    sums = [
+        F.coalesce(F.sum("item_count").over(so_far), F.lit(0)).alias("item_count"),
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("decimal(22,2)").alias(c) for c in names],
+    ]
+    states = (
+        orders.join(items, ["order_hk", "load_date"], "full")
+        .select("order_hk", F.col("load_date").alias("changed_at"), F.last("order", ignorenulls=True).over(so_far).alias("order"), *sums)
+        .where(F.col("order").isNotNull())
+        .select("changed_at", "order_hk", "order.*", "item_count", *names)
+    )
+    rows = states.select(
+        "changed_at",
+        "order_hk",
+        "order_status",
+        business_order_status().alias("business_order_status"),
+        delivery_performance().alias("delivery_performance"),
+        *business.ORDER_PAYLOAD[1:],
+        "item_count",
+        *names,
+        safe_ratio("total_freight_value", "total_order_value").alias("freight_percentage"),
+        "load_date",
+    )
+    row = F.struct(*[c for c in rows.columns if c not in ("changed_at", "order_hk")])
+    earlier = F.lag(row).over(Window.partitionBy("order_hk").orderBy("changed_at"))
+    changed = rows.withColumn("earlier", earlier).where(~F.col("earlier").eqNullSafe(row))
+    return changed.join(hub_order.select("order_hk", "order_id"), "order_hk").select(
+        "changed_at",
+        F.when(F.col("earlier").isNull(), "insert").otherwise("update").alias("change"),
+        "order_hk",
+        "order_id",
+        *[c for c in rows.columns if c not in ("changed_at", "order_hk")],
+    )

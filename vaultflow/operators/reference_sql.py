@@ -28,6 +28,7 @@ from vaultflow.plans.reference_sql import (
     SAT_ORDER_REVIEW_SQL,
     SAT_ORDER_SQL,
     SAT_SELLER_SQL,
+    _current,
 )
 
 LATEST_CUSTOMER_ATTRIBUTES_SQL = f"""
@@ -114,10 +115,12 @@ _ORDER_PERSONS = f"""
   WHERE c.customer_unique_id IS NOT NULL
 """
 
+ORDER_PERSONS_SQL = _ORDER_PERSONS.format(orders=BV_ORDER_STATUS_SQL)
+
 COHORT_RETENTION_SQL = f"""
 WITH active AS (
   SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
-  FROM ({_ORDER_PERSONS.format(orders=BV_ORDER_STATUS_SQL)})
+  FROM ({ORDER_PERSONS_SQL})
 ), cohorts AS (
   SELECT customer_unique_id, min(month) AS cohort_month FROM active GROUP BY customer_unique_id
 ), sizes AS (
@@ -361,7 +364,70 @@ SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, cou
 FROM {BV_ORDER_STATUS_SQL} GROUP BY month
 """
 
+_COMPLAINTS = f"""(
+  SELECT order_review_hk, review_score, unnest(list_distinct(list_concat(
+    regexp_extract_all(lower(coalesce(review_comment_title, '')), '[\\p{{L}}\\p{{M}}]+'),
+    regexp_extract_all(lower(coalesce(review_comment_message, '')), '[\\p{{L}}\\p{{M}}]+')))) AS word
+  FROM {_current(SAT_ORDER_REVIEW_SQL, "order_review_hk")} WHERE review_score IS NOT NULL
+)"""
+
+REVIEW_COMPLAINT_WORDS_SQL = f"""
+SELECT word, count(*) AS reviews, count(*) FILTER (WHERE review_score <= 2) AS low_reviews,
+  avg(review_score) AS mean_score,
+  count(*) FILTER (WHERE review_score <= 2) / count(*)::DOUBLE / nullif((
+    SELECT count(DISTINCT order_review_hk) FILTER (WHERE review_score <= 2) / count(DISTINCT order_review_hk)::DOUBLE
+    FROM {_COMPLAINTS}), 0) AS lift
+FROM {_COMPLAINTS} GROUP BY word
+"""
+
+PAYMENT_ITEM_ALLOCATION_SQL = f"""
+WITH paid AS (
+  SELECT sha256(o) AS order_hk, CAST(sum(v) * 100 AS HUGEINT) AS cents FROM (
+    SELECT trim(order_id, ' ') AS o, payment_sequential, arg_max(payment_value, (extracted_at, payment_value)) AS v
+    FROM order_payments WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL GROUP BY o, payment_sequential
+  ) GROUP BY o
+), items AS (
+  SELECT l.*, CAST(greatest(coalesce(s.price + s.freight_value, 0), 0) * 100 AS HUGEINT) AS v
+  FROM {LINK_ORDER_ITEM_SQL} l LEFT JOIN {_current(SAT_ORDER_ITEM_SQL, "order_item_hk")} s USING (order_item_hk)
+), weighed AS (
+  SELECT *, CASE WHEN sum(v) OVER (PARTITION BY order_hk) = 0 THEN 1 ELSE v END AS w FROM items
+), cut AS (
+  SELECT *, cents * w // sum(w) OVER o AS part, cents * w % sum(w) OVER o AS rest
+  FROM weighed JOIN paid USING (order_hk) WINDOW o AS (PARTITION BY order_hk)
+), ranked AS (
+  SELECT *, cents - sum(part) OVER (PARTITION BY order_hk) AS spare,
+    row_number() OVER (PARTITION BY order_hk ORDER BY rest DESC, order_item_hk) AS turn FROM cut
+)
+SELECT order_hk, order_item_hk, product_hk, seller_hk,
+  CAST((part + CASE WHEN turn <= spare THEN 1 ELSE 0 END) / 100 AS DECIMAL(22,2)) AS paid_value FROM ranked
+UNION ALL
+SELECT order_hk, NULL, NULL, NULL, CAST(cents / 100 AS DECIMAL(22,2)) FROM paid WHERE order_hk NOT IN (SELECT order_hk FROM items)
+"""
+
+
+def _addresses(party: str, hub: str, sat: str) -> str:
+    return f"""
+  SELECT '{party}' AS party, h.{party}_id AS id, trim(s.{party}_zip_code_prefix, ' ') AS z,
+    trim(s.{party}_city, ' ') AS c, trim(s.{party}_state, ' ') AS st
+  FROM {hub} h JOIN {_current(sat, f"{party}_hk")} s USING ({party}_hk)"""
+
+
+ADDRESS_CLEANSING_SQL = f"""
+WITH stored AS ({_addresses("customer", HUB_CUSTOMER_SQL, SAT_CUSTOMER_SQL)}
+  UNION ALL {_addresses("seller", HUB_SELLER_SQL, SAT_SELLER_SQL)}
+), full_zip AS (
+  SELECT *, regexp_full_match(z, '[0-9]{{1,4}}') AS short, CASE WHEN short THEN lpad(z, 5, '0') ELSE z END AS zip FROM stored
+)
+SELECT party, id, zip, CASE WHEN g.zip_prefix IS NULL THEN nullif(lower(c), '') ELSE g.city END AS city,
+  CASE WHEN g.zip_prefix IS NULL THEN nullif(st, '') ELSE g.state END AS state,
+  CASE WHEN g.zip_prefix IS NULL THEN 'unmatched' WHEN short THEN 'repaired' ELSE 'known' END AS status
+FROM full_zip LEFT JOIN ({ZIP_CENTROIDS_SQL}) g ON zip = g.zip_prefix
+"""
+
 REPORT_SQL = {
+    "review_complaint_words": REVIEW_COMPLAINT_WORDS_SQL,
+    "payment_item_allocation": PAYMENT_ITEM_ALLOCATION_SQL,
+    "address_cleansing": ADDRESS_CLEANSING_SQL,
     "order_lead_times": ORDER_LEAD_TIMES_SQL,
     "vault_orphan_keys": VAULT_ORPHAN_KEYS_SQL,
     "latest_customer_attributes": LATEST_CUSTOMER_ATTRIBUTES_SQL,

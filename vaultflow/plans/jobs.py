@@ -9,6 +9,7 @@ report over those tables.  All of them are lazy plans over the landing files.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -528,10 +529,10 @@ def _corrected(spark: SparkSession, landing_dir: str, tables: tuple[str, ...], e
     }
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    """Write a table and read it back."""
-    df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def _written(df: DataFrame, folder: str, by: str | None = None) -> DataFrame:
+    """Write a table, in one folder per value of ``by`` if given, and read it back."""
+    df.write.mode("errorifexists").partitionBy(*[by] if by else []).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
 def sales_fact_as_sold(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
@@ -568,3 +569,65 @@ def link_end_dates(
         )
     ]
     return _written(periods[0].unionByName(periods[1]), f"{_root(spark, root, 'links')}/link_periods")
+
+
+def order_mart_changes(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Write the order mart's changes, in one folder per extract, so that a consumer reads only the newest."""
+    from vaultflow.operators import history
+
+    v = _vault(spark, landing_dir)
+    changes = history.order_mart_changes(*[v.table(t) for t in ("hub_order", "sat_order", "link_order_item", "sat_order_item")])
+    return _written(changes, f"{_root(spark, root, 'changes')}/order_mart_changes", by="changed_at")
+
+
+def payment_item_allocation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each order item's part of what was paid for its order."""
+    from vaultflow.operators import allocation
+
+    v = _vault(spark, landing_dir)
+    return allocation.payment_item_allocation(v.table("link_order_item"), v.table("sat_order_item"), v.landing("order_payments"))
+
+
+def address_cleansing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Current customer and seller addresses with repaired zip prefixes and one city name per prefix."""
+    from vaultflow.operators import addresses
+
+    v = _vault(spark, landing_dir)
+    parties = [v.table(t) for t in ("hub_customer", "sat_customer", "hub_seller", "sat_seller")]
+    return addresses.cleansed_addresses(*parties, analytics.zip_centroids(v.landing("geolocation")))
+
+
+def review_complaint_words(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The words of reviews, with how often reviews that contain them score low."""
+    from vaultflow.operators import reviews
+
+    return reviews.complaint_words(_vault(spark, landing_dir).table("sat_order_review"))
+
+
+def active_persons_by_period(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Store a summary of the ordering persons of each month, and estimate their number for any span of months."""
+    from vaultflow.operators import summaries
+
+    v = _vault(spark, landing_dir)
+    months = summaries.person_summaries(v.table("bv_order_status"), v.table("link_order_customer"), _latest_customers(v))
+    return summaries.active_persons(_written(months, f"{_root(spark, root, 'persons')}/month_summaries"))
+
+
+def extract_drift_report(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Summarise the numbers of extracts that ``root`` has no summary of, and compare each extract with the one before.
+
+    Extracts summarised by an earlier call with the same ``root`` aren't read again.
+    """
+    from vaultflow.operators import summaries
+    from vaultflow.sources.landing import extract_window
+    from vaultflow.sources.store import read_or_empty
+
+    folder = f"{_root(spark, root, 'drift')}/extract_summaries"
+    shape = summaries.number_summaries(read_landing(spark, landing_dir, "products"), "products").schema
+    done = dict(read_or_empty(spark, folder, shape).groupBy("table_name").agg(F.max("extracted_at")).collect())
+    new = [
+        summaries.number_summaries(extract_window(read_landing(spark, landing_dir, t), after=done.get(t)), t)
+        for t in summaries.WATCHED
+    ]
+    reduce(DataFrame.unionByName, new).write.mode("append").parquet(folder)
+    return summaries.extract_drift(spark.read.schema(shape).parquet(folder))
