@@ -8,11 +8,17 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tests.test_golden import BASE, T1, T2, d, item, order, with_rows, write_landing
+from tests.test_golden import BASE, T1, T2, T3, d, item, order, with_rows, write_landing
 from vaultflow.plans import pipeline
 from vaultflow.plans.replay import LandingVault
 from vaultflow.sources.landing import read_landing, ts_lit
-from vaultflow.streaming import read_feed_stream, run_extract_monitor, run_order_status_stream
+from vaultflow.streaming import (
+    open_alert_store,
+    read_feed_stream,
+    run_extract_monitor,
+    run_order_status_stream,
+    run_overdue_stream,
+)
 from vaultflow.streaming.feeds import item_satellite_handler
 
 
@@ -98,3 +104,38 @@ def test_extract_monitor_counts_an_extract_that_arrives_in_two_runs(spark):
         stream = read_feed_stream(spark, f"{base}/feed", "customers")
         report = run_extract_monitor(spark, stream, "customers", f"{base}/state", f"{base}/ckpt").collect()
     assert [(r.rows, r.new_keys, r.repeat_rows) for r in report] == [(4, 3, 0)]
+
+
+def test_overdue_orders_are_found_without_new_rows_and_once(spark):
+    t0, t4 = datetime(2018, 1, 8, 3), datetime(2018, 5, 1, 3)
+    new = lambda oid, status, due, at: order(oid, "c1", status, 1, d(9) if status == "delivered" else None, due, at=at)
+    feb, march = datetime(2018, 2, 10), datetime(2018, 3, 10)
+    first = [
+        new("late", "shipped", d(20), t0),  # becomes overdue at T1, which has no row for it
+        new("back", "shipped", d(5), t0),  # overdue at once, then delivered, then under way again
+        new("back", "delivered", d(5), T1),
+        new("moved", "shipped", d(20), t0),  # overdue until its estimate moves
+        new("moved", "shipped", march, T2),
+        new("fine", "shipped", feb, t0),
+        new("fine", "delivered", feb, T1),
+        new("never", "created", None, t0),
+        new("edge", "shipped", T2, t0),  # due exactly at an extract, so overdue only at the next
+    ]
+    second = [new("back", "approved", d(5), T3), new("late", "canceled", d(20), t4)]
+    base = tempfile.mkdtemp(prefix="overdue-")
+    os.makedirs(f"{base}/feed")
+    expected = {
+        "late": (T1, d(20), None),
+        "back": (t0, d(5), T1),
+        "moved": (T1, d(20), T2),
+    }
+    later = {"late": (T1, d(20), t4), "edge": (T3, T2, None)}
+    for run, (rows, alerts) in enumerate(((first, expected), (second, expected | later))):
+        deliver(spark, write_landing(spark, {"shop_orders": rows}), "shop_orders", f"{base}/feed")
+        for name in [x for x in os.listdir(f"{base}/feed") if x.startswith("e")]:
+            os.rename(f"{base}/feed/{name}", f"{base}/feed/run{run}-{name}")
+        stream = read_feed_stream(spark, f"{base}/feed", "shop_orders")
+        # A new store each time, as after a restart.
+        got = run_overdue_stream(stream, open_alert_store(spark, f"{base}/vault"), f"{base}/ckpt").collect()
+        assert {r.order_id: (r.first_overdue_at, r.estimated_delivery, r.resolved_at) for r in got} == alerts
+        assert len(got) == len(alerts)

@@ -17,13 +17,14 @@ input partition instead of all of its items.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultflow.functions.classify import business_order_status, delivery_performance
+from vaultflow.functions.classify import IN_PROGRESS, business_order_status, delivery_performance
 from vaultflow.operators.vault import latest_per_key
 from vaultflow.sources.landing import ts_lit
 
@@ -73,6 +74,47 @@ def bv_order_status(
     )
 
 
+def overdue_orders(
+    hub_order: DataFrame, sat_order: DataFrame, extracts: Sequence[datetime], keys: DataFrame | None = None
+) -> DataFrame:
+    """When each order was first past its estimate and still under way, judged at the times of ``extracts``.
+
+    Returns ``order_hk``, ``order_id``, ``first_overdue_at``, the ``estimated_delivery`` at that time, ``resolved_at``
+    (the first later extract at which it wasn't overdue) and ``due``: the time after which an order that never was
+    overdue has to be judged again.  An order's newest version at an extract counts until the next version's extract.
+    """
+    estimate, order = F.col("order_estimated_delivery_date"), Window.partitionBy("order_hk")
+    waits = F.when(business_order_status() == IN_PROGRESS, estimate)  # null for an order that can't become overdue
+    version = F.max_by(F.struct(waits.alias("estimate")), "hashdiff").alias("version")
+    states = (
+        _restrict(sat_order, "order_hk", keys)
+        .groupBy("order_hk", "load_date")
+        .agg(version)
+        .select("order_hk", "load_date", "version.estimate")
+        .withColumn("until", F.lead("load_date").over(order.orderBy("load_date")))
+    )
+    times = F.array(*[ts_lit(at) for at in sorted(extracts)])
+    counts = lambda at: (at >= F.col("load_date")) & (F.col("until").isNull() | (at < F.col("until")))
+    overdue = F.array_min(F.filter(times, lambda at: counts(at) & (at > F.col("estimate"))))
+    first = F.min(F.when(F.col("overdue").isNotNull(), F.struct("overdue", "estimate"))).over(order)
+    judged = states.withColumn("overdue", overdue).withColumn("first", first)
+    # Within a version's time an order stays overdue, so only the start of a later version can resolve it.
+    fine = F.col("overdue").isNull() | (F.col("overdue") > F.col("load_date"))
+    found = judged.groupBy("order_hk").agg(
+        F.first("first").alias("first"),
+        F.min(F.when((F.col("load_date") > F.col("first.overdue")) & fine, F.col("load_date"))).alias("resolved_at"),
+        F.max_by("estimate", "load_date").alias("estimate"),
+    )
+    return _restrict(hub_order, "order_hk", keys).select("order_hk", "order_id").join(found, "order_hk").select(
+        "order_hk",
+        "order_id",
+        F.col("first.overdue").alias("first_overdue_at"),
+        F.col("first.estimate").alias("estimated_delivery"),
+        "resolved_at",
+        F.when(F.col("first").isNull(), F.col("estimate")).alias("due"),
+    )
+
+
 def item_rollup(
     link_order_item: DataFrame,
     sat_order_item: DataFrame,

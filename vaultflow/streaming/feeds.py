@@ -22,12 +22,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultflow.functions.hashing import sha256_hex, trim_spaces
 from vaultflow.operators import business
+from vaultflow.operators.incremental import FLOOR, merge_upsert
 from vaultflow.operators.quality import key_value_text, keys_present
 from vaultflow.operators.staging import DEFAULT_SOURCE, stage
-from vaultflow.plans.pipeline import append_unseen
+from vaultflow.plans.pipeline import append_unseen, stored_schemas
+from vaultflow.sources.landing import ts_lit
 from vaultflow.sources.schemas import FEED_KEYS, LANDING_SCHEMAS
 from vaultflow.sources.store import TableStore, read_or_empty
 
@@ -111,6 +114,80 @@ def run_item_satellite_stream(
     return store.read("sat_order_item")
 
 
+# ---------------------------------------------------------------------------
+# Overdue orders
+
+OVERDUE = "overdue_orders"
+_OVERDUE_COLUMNS = (
+    "order_hk string, order_id string, first_overdue_at timestamp_ntz, estimated_delivery timestamp_ntz, "
+    "resolved_at timestamp_ntz, due timestamp_ntz"
+)
+
+
+def open_alert_store(spark: SparkSession, root: str) -> TableStore:
+    """A vault store that also keeps one row per order in ``overdue_orders``."""
+    return TableStore(spark, root, stored_schemas(spark) | {OVERDUE: StructType.fromDDL(_OVERDUE_COLUMNS)}, {OVERDUE: "order_hk"})
+
+
+class OverdueAlerts:
+    """foreachBatch handler that raises an alert when an order is past its estimate and still under way.
+
+    An order can become overdue without a new row.  So each order under way keeps its estimate as ``due``, which works
+    as a timer: once a complete extract is later than it, the order is judged again.  Only orders with new rows or a
+    passed timer are touched, and their rows are committed together with the extract they were judged at.
+
+    An extract may be split over micro-batches, so it is complete once a later one has arrived.
+    """
+
+    def __init__(self, store: TableStore, record_source: str = DEFAULT_SOURCE):
+        self.store = store
+        self.record_source = record_source
+        self.extracts_path = f"{store.root}/extracts"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        staged = stage(batch, "shop_orders", None, self.record_source).persist()
+        for name in ("hub_order", "sat_order"):
+            append_unseen(self.store, name, staged)
+        # Extracts without a usable row count too.  There is one value per extract.
+        staged.select("load_date").distinct().coalesce(1).write.mode("append").parquet(self.extracts_path)
+        staged.unpersist()
+        complete = self.extracts()[:-1]
+        seq, mark = self.store.commit_state()
+        if complete and (mark is None or complete[-1] > mark):
+            version = self.store.write_upsert(OVERDUE, self.judged(complete))
+            self.store.commit(seq + 1, complete[-1], {OVERDUE: version}, _now())
+
+    def extracts(self) -> list[datetime]:
+        """The extracts that have arrived, ascending; the last one may still be arriving."""
+        seen = read_or_empty(self.store.spark, self.extracts_path, "load_date timestamp_ntz")
+        return [at for (at,) in seen.where("load_date IS NOT NULL").distinct().orderBy("load_date").collect()]
+
+    def judged(self, extracts: list[datetime]) -> DataFrame:
+        """New rows of ``overdue_orders`` as of the last of ``extracts``."""
+        until, mark = extracts[-1], self.store.commit_state()[1] or FLOOR
+        known = self.store.read("sat_order").where(F.col("load_date") <= ts_lit(until))
+        passed = self.store.read(OVERDUE).where(F.col("due") < ts_lit(until)).select("order_hk")
+        touched = known.where(F.col("load_date") > ts_lit(mark)).select("order_hk").unionByName(passed).distinct()
+        return business.overdue_orders(self.store.read("hub_order"), known, extracts, touched)
+
+    def current(self) -> DataFrame:
+        """All alerts, with those of the newest extract as far as it has arrived."""
+        alerts, extracts = self.store.read(OVERDUE), self.extracts()
+        if extracts:
+            alerts = merge_upsert(alerts, self.judged(extracts), "order_hk", validate=False)
+        return alerts.where("first_overdue_at IS NOT NULL").drop("due")
+
+
+def run_overdue_stream(
+    stream: DataFrame, store: TableStore, checkpoint: str, record_source: str = DEFAULT_SOURCE
+) -> DataFrame:
+    """Process every available order version; return one row per order that was ever overdue."""
+    alerts = OverdueAlerts(store, record_source)
+    _run(stream, alerts, checkpoint, OVERDUE)
+    store.refresh()
+    return alerts.current()
+
+
 # ---------------------------------------------------------------------------
 # Extract monitor
 
