@@ -9,7 +9,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words whose identifiers a worker keeps; at this number it starts afresh.
+#: Words whose identifiers a worker keeps.  At half this number it starts a new half and drops the older one, so
+#: words in use stay known.
 KEPT_WORDS = 1_000_000
 
 # Letters of plain words: those of ASCII and Latin-1.
@@ -37,9 +38,11 @@ class Encoder:
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._letters = {ord(x): self._piece(x) for x in _LETTERS}
         self._letters[ord(" ")] = self._piece(" a")[: -len(self._piece("a"))]
         a, self._line_end, both = self._encode(["a", "\n", "a\na"])
+        self._match = _PLAIN.fullmatch if self._letters[97] else lambda part: None
         self._splits_lines = both == a + self._line_end + a
 
     def _piece(self, text: str) -> str:
@@ -49,28 +52,26 @@ class Encoder:
         pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(text) if self._tokenizer.pre_tokenizer else []
         return pieces[0][0] if len(pieces) == 1 else ""
 
-    def _learn(self, part: str) -> bool:
-        """Add ``part`` to the known words if it is a plain one, or lines that start and end with plain ones."""
-        known = self._known
-        plain = _PLAIN.fullmatch(part)
-        if not plain:
-            lines = part.split("\n")
-            if len(lines) == 1 or not self._splits_lines or any(x[:1].isspace() for x in lines[1:]):
-                return False
-            if not all(x in known or (_PLAIN.fullmatch(x) and self._learn(x)) for x in lines):
-                return False
-            known[part] = self._line_end.join([known[x] for x in lines])
-            return True
-        if not self._letters[97]:
-            return False
-        word, stops = plain.groups()
-        if word not in known:
-            known[word] = array("I", [x.id for x in self._model.tokenize(word.translate(self._letters))]).tobytes()
-        if stops:
-            if stops not in known:
-                known[stops] = self._encode([stops])[0]
-            known[part] = known[word] + known[stops]
-        return True
+    def _plain(self, part: str) -> bytes | None:
+        """The identifiers of a plain word with its stops, or of lines that start and end with such; None for others."""
+        plain = self._match(part)
+        if plain:
+            word, stops = plain.groups()
+            known = self._known
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = array("I", [x.id for x in self._model.tokenize(word.translate(self._letters))]).tobytes()
+            if stops:
+                if stops not in known:
+                    known[stops] = self._encode([stops])[0]
+                ids = known[part] = ids + known[stops]
+            return ids
+        # A word with the one on the next line hardly ever comes again, so it isn't kept.
+        lines = part.split("\n")
+        if len(lines) == 1 or not self._splits_lines or any(x[:1].isspace() for x in lines[1:]):
+            return None
+        ids = [self._plain(x) if self._match(x) else None for x in lines]
+        return None if None in ids else self._line_end.join(ids)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -79,27 +80,37 @@ class Encoder:
         """The identifiers of ``text`` as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        if len(self._known) > KEPT_WORDS // 2:
+            self._known, self._older = {}, self._known
         first, *rest = text.split(" ")
-        parts, known = [first, *[" " + x for x in rest]], self._known
-        try:
-            return b"".join([known[x] for x in parts])
-        except KeyError:
-            new = [x for x in dict.fromkeys(parts) if x not in known]
-        # Parts that are empty or end in white space are never known, so a text with a wide gap always comes here.
-        end = b""
-        if any(not x or x[-1].isspace() for x in new):
-            *parts, last = re.split(r"(?<=\S)(?= )", text)
-            if last[-1].isspace():
-                end = self._encode([last])[0]
+        ids = self._joined([first, *[" " + x for x in rest]])
+        if ids is not None:
+            return ids
+        *parts, last = re.split(r"(?<=\S)(?= )", text)
+        if last[-1].isspace():
+            return self._joined(parts) + self._encode([last])[0]
+        return self._joined([*parts, last])
+
+    def _joined(self, parts: list[str]) -> bytes | None:
+        """The identifiers of all parts; None if one is empty or ends in white space, and so isn't a part of its own."""
+        found = list(map(self._known.get, parts))
+        other = []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            part = parts[i]
+            ids = self._older.get(part)
+            if ids is None:
+                ids = self._plain(part)
+                if ids is None:
+                    if not part or part[-1].isspace():
+                        return None
+                    other.append(i)
             else:
-                parts.append(last)
-            new = [x for x in dict.fromkeys(parts) if x not in known]
-        if len(known) + len(new) > KEPT_WORDS:
-            known.clear()
-            new = list(dict.fromkeys(parts))
-        new = [x for x in new if not self._learn(x)]
-        known.update(zip(new, self._encode(new), strict=True))
-        return b"".join([known[x] for x in parts]) + end
+                self._known[part] = ids
+            found[i] = ids
+        if other:
+            for i, ids in zip(other, self._encode([parts[i] for i in other]), strict=True):
+                found[i] = self._known[parts[i]] = ids
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
