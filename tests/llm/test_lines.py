@@ -41,7 +41,27 @@ def test_equals_a_scan_in_document_order(documents, k):
 def test_later_copies_of_single_lines_go(documents):
     passage = " ".join(f"word{i}" for i in range(60))
     cut = lines.drop_repeated_lines(documents((1, f"one\n{passage}\ntwo"), (2, f"three\n\n{passage}\nfour\ntwo"))).collect()
-    assert sorted((r.doc.doc_id, r.text, r.cut_lines) for r in cut) == [(1, f"one\n{passage}\ntwo", 0), (2, "three\n\nfour", 2)]
+    assert sorted((r.doc.doc_id, r.text, r.cut_lines) for r in cut) == [(1, f"one\n{passage}\ntwo", 0), (2, "three\n\nfour\ntwo", 1)]
+
+
+def test_short_lines_stay_where_they_stand_alone(documents):
+    """Later copies go if they have three lines or five words; made-up lines of one to four words."""
+    rng = random.Random(9)
+    rows = [(i, "\n".join(rng.choice(["a", "b b", "c c c", "d d d d", "", "e", "f", f"g{i}"]) for _ in range(rng.randrange(12)))) for i in range(60)]
+    seen, left = set(), {}
+    for doc_id, text in rows:
+        split = text.split("\n")
+        full = [i for i, x in enumerate(split) if x]
+        gone = set()
+        for a in range(len(full)):
+            for n in range(1, min(3, len(full) - a) + 1):
+                run = tuple(split[i] for i in full[a : a + n])
+                if run in seen and (n == 3 or len(" ".join(run).split()) >= 5):
+                    gone.update(range(full[a], full[a + n - 1] + 1))
+                seen.add(run)
+        left[doc_id] = "\n".join(x for i, x in enumerate(split) if i not in gone)
+    cut = {r.doc.doc_id: r.text for r in lines.drop_repeated_lines(documents(*rows)).collect()}
+    assert cut == left and any("a" in x.split("\n") for x in list(cut.values())[30:])
 
 
 def test_repeated_rows_count_as_one_document(documents):

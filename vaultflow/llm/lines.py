@@ -3,11 +3,15 @@
 The corpus is read as one long sequence of line identifiers, in order of ``doc_id``.  Its suffixes are
 ranked by distributed prefix doubling: once suffixes have ranks by their first ``d`` lines, the pair
 (own rank, rank of the suffix ``d`` lines on) ranks them by ``2 d`` lines.  Only suffixes whose prefix
-occurs again stay in the next round, so a round moves only repeated text.  Sorting stops at the length
-of the shortest run that counts: suffixes with equal ranks there form an interval whose longest common
+occurs again stay in the next round, so a round moves only repeated text.  Sorting stops at the number
+of lines that always count as a run: suffixes with equal ranks there form an interval whose longest common
 prefix is at least a run, and all deeper intervals lie inside it.  The first suffix of an interval is the
 copy that stays, the runs at the others go, and runs that overlap join into the maximal repeated run.
 
+A run counts from ``MIN_LINES`` lines, or with fewer lines from ``MIN_WORDS`` words.  So a repeated passage goes
+even if it is one line, and short lines that many texts have, such as a heading or a greeting, stay where they
+stand alone.
+
 Defined cases: null and empty texts hold no line and stay as they are; blank lines don't count and stay;
 with runs of two or more lines, the blank lines inside a run go with it; runs don't cross documents;
 documents equal in ``doc_id`` and ``text`` count as one document.
@@ -15,13 +19,16 @@ documents equal in ``doc_id`` and ``text`` count as one document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultflow.llm.common import SPACES, let, stored
+from vaultflow.llm.common import SPACES, let, stored, words
 
-#: Shortest run of lines that counts as repeated text: with one line, no later copy of any line stays.
-MIN_LINES = 1
+#: Lines from which a run counts as repeated text, and words from which one with fewer lines does.
+MIN_LINES = 3
+MIN_WORDS = 5
 
 _KEY = ("id", "text_hash")
 
@@ -36,23 +43,33 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def line_sequence(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def line_sequence(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int | None = MIN_WORDS) -> DataFrame:
     """One row per line with a word.
 
-    ``line`` is its number in the document and ``end`` that of the last line of a shortest run from here (null
-    where the document is too short), ``left`` counts the lines from here to the end of the document, and ``a``
-    and ``b`` together identify the line by 128 bits.  ``pos`` numbers all lines in order of their documents; the
-    lines of one document have consecutive numbers.
+    ``line`` is its number in the document, ``left`` counts the lines from here to the end of the document, and
+    ``a`` and ``b`` together identify the line by 128 bits.  ``ends`` has the number of the last line of each run
+    from here that counts: of ``min_lines`` lines and, given ``min_words``, of 1, 2 and so on before it; null where
+    the run is too short.  ``pos`` numbers all lines in order of their documents; the lines of one document have
+    consecutive numbers.
     """
     numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("x")))
     full = F.filter(numbered, lambda x: F.length(F.translate(x["x"], SPACES, "")) > 0)
+    if min_words:
+        full = F.transform(full, lambda x: x.withField("words", F.size(words(x["x"]))))
+
+    def ends(lines: Column, k: Column) -> Column:
+        found = [F.get(lines, k + (min_lines - 1))["line"]]
+        for n in reversed(range(1, min_lines) if min_words else ()):
+            held = reduce(Column.__add__, [F.get(lines, k + i)["words"] for i in range(n)])
+            found.insert(0, F.when(held >= min_words, F.get(lines, k + (n - 1))["line"]))
+        return F.array(*found)
 
     def described(lines: Column) -> Column:
         return F.transform(
             lines,
             lambda x, k: F.struct(
                 x["line"].alias("line"),
-                F.get(lines, k + (min_lines - 1))["line"].alias("end"),
+                ends(lines, k).alias("ends"),
                 (F.size(lines) - k).alias("left"),
                 F.xxhash64(x["x"]).alias("a"),
                 F.xxhash64(F.lit(1), x["x"]).alias("b"),
@@ -68,32 +85,41 @@ def line_sequence(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
 def _ranked(suffixes: DataFrame, *by: str) -> DataFrame:
     """The suffixes that share the columns ``by`` with another one; ``rank`` is the first position among them."""
     groups = suffixes.groupBy(*by).agg(F.min("pos").alias("rank"), F.count("*").alias("copies")).where("copies > 1")
-    return suffixes.join(groups, list(by)).select(*_KEY, "line", "end", "left", "pos", "rank")
+    return suffixes.join(groups, list(by)).select(*_KEY, "line", "ends", "left", "pos", "rank")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int | None = MIN_WORDS) -> DataFrame:
     """The maximal runs of lines to delete: ``id``, ``text_hash``, ``first`` and ``last`` (line numbers)."""
-    suffixes = stored(_ranked(stored(line_sequence(docs, min_lines), "lines"), "a", "b"), "suffixes")
-    depth = 1
+    suffixes = stored(_ranked(stored(line_sequence(docs, min_lines, min_words), "lines"), "a", "b"), "suffixes")
+
+    def copies(at: int) -> DataFrame:
+        return suffixes.where("pos > rank").select(*_KEY, "line", "pos", F.get("ends", F.lit(at)).alias("end")).where("end IS NOT NULL")
+
+    depth, found = 1, []
     while depth < min_lines:
-        step = min(depth, min_lines - depth)
+        if min_words:
+            found.append(copies(depth - 1))  # shorter runs can count too, so every depth is visited
+        step = 1 if min_words else min(depth, min_lines - depth)
         ahead = suffixes.select((F.col("pos") - step).alias("pos"), F.col("rank").alias("next"))
         pairs = suffixes.where(F.col("left") >= depth + step).withColumnRenamed("rank", "own").join(ahead, "pos")
         suffixes = stored(_ranked(pairs, "own", "next"), "suffixes")
         depth += step
-    in_document = Window.partitionBy(*_KEY).orderBy("pos")
-    apart = F.coalesce(F.col("line") > F.lag("end").over(in_document) + 1, F.lit(True))
-    later = suffixes.where("pos > rank").withColumn("apart", apart.cast("int"))
+    found.append(copies(min_lines - 1 if min_words else 0))
+    in_document = Window.partitionBy(*_KEY).orderBy("pos", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("line") > before + 1, F.lit(True))
+    later = reduce(DataFrame.unionByName, found).withColumn("apart", apart.cast("int"))
     runs = later.withColumn("run", F.sum("apart").over(in_document))
     return runs.groupBy(*_KEY, "run").agg(F.min("line").alias("first"), F.max("end").alias("last")).drop("run")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` without the later copies of runs of ``min_lines`` or more lines.
+def drop_repeated_lines(docs: DataFrame, min_lines: int | None = None) -> DataFrame:
+    """``docs`` without the later copies of repeated runs of lines; with ``min_lines``, only runs of so many lines count.
 
     ``doc`` holds each row as it was, ``text`` what is left of its text and ``cut_lines`` how many lines went.
     """
-    runs = repeated_runs(docs, min_lines).groupBy(*_KEY).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
+    found = repeated_runs(docs, min_lines, None) if min_lines else repeated_runs(docs)
+    runs = found.groupBy(*_KEY).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
     start = F.array(F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last")))
 
     def between_runs(x: Column) -> Column:
