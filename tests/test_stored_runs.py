@@ -92,6 +92,24 @@ def test_changed_rows_sees_a_changed_raw_row(spark):
     assert (row.rows_added, row.rows_changed) == (1, 1)
 
 
+def test_stored_digests_take_half_of_their_text(spark):
+    """Made-up keys: 64 hex digits hold 32 bytes, and a stored table has little else."""
+    store = new_store(spark)
+    rows = spark.range(20_000, numPartitions=1).selectExpr("sha2(string(id), 256) order_hk", "string(id) order_id", "timestamp_ntz'2018-01-01' load_date", "'A' record_source")
+    store.append_raw("hub_order", rows)
+    assert store._size(store.raw_path("hub_order")) < 20_000 * 45
+
+
+def test_differences_count_repeated_missing_and_changed_rows(spark):
+    shape = "k string, v int"
+    old = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3), ("d", 4)], shape)
+    new = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), (None, 4), ("d", 4)], shape)
+    row = pipeline.table_differences({"t": old, "same": old}, {"t": new, "same": old}, {"t": ["k"], "same": ["k"]}).collect()
+    assert {tuple(r) for r in row} == {("t", 5, 2, 2, 0, 1), ("same", 5, 0, 0, 0, 0)}
+    diff = pipeline.compare_tables({"t": old}, {"t": new}).first()
+    assert (diff.only_left, diff.only_right) == (2, 2)
+
+
 def test_seller_versions_compare_with_stored_rows(spark):
     address = lambda city, at: ("s1", "02000", city, "SP", at)
     store = new_store(spark)
