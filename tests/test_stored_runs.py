@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 from datetime import datetime
 
 import pytest
@@ -110,6 +111,20 @@ def test_differences_count_repeated_missing_and_changed_rows(spark):
     assert (diff.only_left, diff.only_right) == (2, 2)
 
 
+def test_a_correction_moves_only_what_it_touches(spark):
+    """Rows of untouched orders stay as stored, and the comparison moves rows of differing load dates only."""
+    folder = write_landing(spark, with_rows(shop_orders=[order("o4", "c2", "delivered", 4, d(15), d(20), at=T2)]))
+    store = new_store(spark)
+    pipeline.full_refresh(store, folder)
+    stamp = lambda: {r.order_id: r.pl_load_date for r in store.read("pl_order_analytics").collect()}
+    before = stamp()
+    time.sleep(1.1)  # load times are whole seconds
+    fixed = read_landing(spark, write_landing(spark, {"shop_orders": [order("o4", "c2", "shipped", 4, None, d(20), at=T2)]}), "shop_orders")
+    report = {r.table_name: tuple(r)[1:] for r in pipeline.load_correction(store, folder, {"shop_orders": fixed}, T2).collect()}
+    assert report["pl_order_analytics"] == (1, 1) and report["hub_order"] == (0, 0)
+    assert {k for k, at in stamp().items() if before[k] != at} == {"o4"}
+
+
 def test_seller_versions_compare_with_stored_rows(spark):
     address = lambda city, at: ("s1", "02000", city, "SP", at)
     store = new_store(spark)

@@ -20,7 +20,7 @@ from vaultflow.session import build_session
 def available_jobs() -> dict[str, object]:
     out = {}
     for name, fn in vars(jobs).items():
-        if name.startswith("_") or not callable(fn) or inspect.isclass(fn):
+        if name.startswith("_") or not inspect.isfunction(fn):
             continue
         params = list(inspect.signature(fn).parameters)
         if params[:2] == ["spark", "landing_dir"]:
