@@ -69,3 +69,10 @@ def test_repeated_rows_count_as_one_document(documents):
     cut = lines.drop_repeated_lines(documents((1, text), (1, text), (None, "one\ntwo"), (2, text)), 3).collect()
     assert sorted((r.doc.doc_id or 0, r.text) for r in cut) == [(0, "one\ntwo"), (1, text), (1, text), (2, "")]
     assert lines.drop_repeated_lines(documents((1, text)).limit(0)).count() == 0
+
+
+def test_long_copies_are_followed_to_their_end(documents):
+    """A copy of 40 lines is sorted as one, not only as many copies of three lines."""
+    text = "\n".join(f"line {i}" for i in range(40))
+    runs = lines.repeated_runs(documents((1, text), (2, f"own\n{text}"), (3, "line 7\nline 8\nline 9"))).collect()
+    assert sorted((r.id, r.first, r.last, r.copied) for r in runs) == [(2, 1, 40, 24), (3, 0, 2, 3)]

@@ -3,9 +3,8 @@
 The corpus is read as one long sequence of line identifiers, in order of ``doc_id``.  Its suffixes are
 ranked by distributed prefix doubling: once suffixes have ranks by their first ``d`` lines, the pair
 (own rank, rank of the suffix ``d`` lines on) ranks them by ``2 d`` lines.  Only suffixes whose prefix
-occurs again stay in the next round, so a round moves only repeated text.  Sorting stops at the number
-of lines that always count as a run: suffixes with equal ranks there form an interval whose longest common
-prefix is at least a run, and all deeper intervals lie inside it.  The first suffix of an interval is the
+occurs again stay in the next round, so a round moves only repeated text.  Sorting goes on until no prefix
+occurs again, so the longest copies are followed to their end.  Of suffixes with equal ranks, the first is the
 copy that stays, the runs at the others go, and runs that overlap join into the maximal repeated run.
 
 A run counts from ``MIN_LINES`` lines, or with fewer lines from ``MIN_WORDS`` words.  So a repeated passage goes
@@ -89,28 +88,29 @@ def _ranked(suffixes: DataFrame, *by: str) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int | None = MIN_WORDS) -> DataFrame:
-    """The maximal runs of lines to delete: ``id``, ``text_hash``, ``first`` and ``last`` (line numbers)."""
-    suffixes = stored(_ranked(stored(line_sequence(docs, min_lines, min_words), "lines"), "a", "b"), "suffixes")
-
-    def copies(at: int) -> DataFrame:
-        return suffixes.where("pos > rank").select(*_KEY, "line", "pos", F.get("ends", F.lit(at)).alias("end")).where("end IS NOT NULL")
+    """The maximal runs of lines to delete: ``id``, ``text_hash``, ``first`` and ``last`` (line numbers).
 
+    ``copied`` is the greatest depth, in lines, at which sorting found a copy of one earlier place in the run.
+    """
+    suffixes = stored(_ranked(stored(line_sequence(docs, min_lines, min_words), "lines"), "a", "b"), "suffixes")
     depth, found = 1, []
-    while depth < min_lines:
-        if min_words:
-            found.append(copies(depth - 1))  # shorter runs can count too, so every depth is visited
-        step = 1 if min_words else min(depth, min_lines - depth)
+    while depth <= min_lines or not suffixes.isEmpty():
+        if min_words or depth >= min_lines:  # shorter runs can count too, so with words every depth is visited
+            # The lines after the shortest run of a longer copy start copies themselves.
+            end = F.get("ends", F.lit(min(depth, min_lines) - 1 if min_words else 0))
+            copies = suffixes.where("pos > rank").select(*_KEY, "line", "pos", end.alias("end"), F.lit(depth).alias("depth"))
+            found.append(copies.where("end IS NOT NULL"))
+        step = depth if depth >= min_lines else 1 if min_words else min(depth, min_lines - depth)
         ahead = suffixes.select((F.col("pos") - step).alias("pos"), F.col("rank").alias("next"))
         pairs = suffixes.where(F.col("left") >= depth + step).withColumnRenamed("rank", "own").join(ahead, "pos")
         suffixes = stored(_ranked(pairs, "own", "next"), "suffixes")
         depth += step
-    found.append(copies(min_lines - 1 if min_words else 0))
     in_document = Window.partitionBy(*_KEY).orderBy("pos", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("line") > before + 1, F.lit(True))
     later = reduce(DataFrame.unionByName, found).withColumn("apart", apart.cast("int"))
     runs = later.withColumn("run", F.sum("apart").over(in_document))
-    return runs.groupBy(*_KEY, "run").agg(F.min("line").alias("first"), F.max("end").alias("last")).drop("run")
+    return runs.groupBy(*_KEY, "run").agg(F.min("line").alias("first"), F.max("end").alias("last"), F.max("depth").alias("copied")).drop("run")
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int | None = None) -> DataFrame:
