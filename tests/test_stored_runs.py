@@ -177,3 +177,16 @@ def test_rollups_follow_repricings_and_lost_values(spark):
     store = new_store(spark)
     pipeline.load_landing(store, folder)
     assert_equals_rebuild(spark, store, folder)
+
+
+def test_a_rollback_copies_rows_that_earlier_extracts_brought(spark):
+    """They aren't derived again, so they stay also where the landing zone no longer holds their extract."""
+    again = [order("o1", "c1", "delivered", 1, d(5), d(10), at=T2), order("o7", "c1", "shipped", 7, None, d(20), at=T2)]
+    store = new_store(spark)
+    pipeline.full_refresh(store, write_landing(spark, with_rows(shop_orders=again)))
+    hubs = lambda: {r.order_id for r in store.read("hub_order").collect()}
+    before = hubs()
+    left = write_landing(spark, {"shop_orders": again})
+    nothing = read_landing(spark, left, "shop_orders").limit(0)
+    pipeline.replace_extract(store, left, T2, {"shop_orders": nothing})
+    assert hubs() == before - {"o7"} and "o1" in before
