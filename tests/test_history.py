@@ -77,3 +77,11 @@ def test_order_mart_changes_lead_from_each_mart_to_the_next(spark):
         mart |= new
         assert mart == {r.order_id: tuple(r[c] for c in columns) for r in jobs.order_mart_as_of(spark, folder, str(at)).collect()}
     assert sorted((r.order_id, r.changed_at) for r in changes if r.changed_at > T1) == [("o2", T2), ("o2", T3), ("o4", T2), ("o9", T3)]
+
+
+def test_spans_of_versions_need_one_shuffle(spark):
+    from vaultflow.operators.history import valid_versions
+
+    rows = spark.range(9).selectExpr("id % 3 AS k", "timestamp_ntz'2018-01-01' AS load_date", "id AS tie")
+    plan = valid_versions(rows, "k", "tie")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -20,7 +20,10 @@ def valid_versions(versions: DataFrame, key: str, tie: str) -> DataFrame:
     A version counts from its ``load_date`` (``valid_from``) until the next one's (``valid_to``, null for the newest).
     The first one also counts for all time before, so its ``valid_from`` is null.
     """
-    one = versions.groupBy(key, "load_date").agg(F.max_by(F.struct(*versions.columns), tie).alias("_row")).select("_row.*")
+    # One shuffle by key serves the grouping, the window and a join by key.
+    rest = [c for c in versions.columns if c not in (key, "load_date")]
+    one = versions.repartition(key).groupBy(key, "load_date").agg(F.max_by(F.struct(*rest), tie).alias("_row"))
+    one = one.select(key, "load_date", "_row.*")
     order = Window.partitionBy(key).orderBy("load_date")
     return one.select(
         *[c for c in one.columns if c != "load_date"],
@@ -57,13 +60,14 @@ def sales_as_sold(
     """
     text = lambda c: F.when(trim_spaces(c) != "", trim_spaces(c)).alias(c)
     facts = link_order_item.select("order_item_hk", "order_hk", "product_hk", "seller_hk", F.col("load_date").alias("sold_at"))
+    orders = order_status.select("order_hk", F.to_date("order_purchase_timestamp").alias("purchase_date"))
     facts = join_as_of(facts, link_order_customer, "order_hk", "order_customer_hk", ["customer_hk"])
+    facts = facts.join(orders, "order_hk", "left")  # next to the other join by order, so that facts move once for both
     facts = join_as_of(facts, sat_customer, "customer_hk", "hashdiff", ["customer_state"])
     facts = join_as_of(facts, sat_product, "product_hk", "hashdiff", ["product_category_name"])
     facts = join_as_of(facts, sat_seller, "seller_hk", "hashdiff", ["seller_state"])
-    orders = order_status.select("order_hk", F.to_date("order_purchase_timestamp").alias("purchase_date"))
     values = item_values.select("order_item_hk", "price", "freight_value")
-    return facts.join(orders, "order_hk", "left").join(values, "order_item_hk", "left").select(
+    return facts.join(values, "order_item_hk", "left").select(
         "order_item_hk",
         "order_hk",
         "customer_hk",
